@@ -22,9 +22,14 @@ _YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# White space removed around cell text: space, tab, line breaks, form feed,
+# vertical tab and the no-break space that spreadsheet exports use.
+_WHITE_SPACE = " \t\n\r\f\x0b\u00a0"
+
+
 def strip(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space."""
+    return F.btrim(c, F.lit(_WHITE_SPACE))
 
 
 def is_blank(c: Column) -> Column:

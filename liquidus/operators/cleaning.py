@@ -31,11 +31,7 @@ from liquidus.functions import (
     parse_ymd,
     yearmon_of,
 )
-from liquidus.sources.discovery import discover_workbooks, is_read_path
-
-# Listings up to this many files are broadcast to the cell scan; beyond it
-# the existence check falls back to a shuffled semi join.
-DEFAULT_BROADCAST_FILES = 200_000
+from liquidus.sources.discovery import discover_workbooks
 
 TRADE_MEASURES = ("prccls", "tolstknum", "tolstknva")
 
@@ -51,19 +47,17 @@ BAD_DATE = "bad_date"
 BAD_NUMBER = "bad_number"
 
 
-def cells_of_read_files(cells: DataFrame, files: DataFrame,
-                        broadcast_files: int = DEFAULT_BROADCAST_FILES) -> DataFrame:
+def cells_of_read_files(cells: DataFrame, files: DataFrame) -> DataFrame:
     """Trade cell rows whose workbook is listed in the folder and passes the file rules.
 
-    The path rule is applied to the cells directly (a narrow filter); the
-    listing then only confirms that the file exists. A listing of bounded
-    size is broadcast so the large cell table is never shuffled for this.
+    The file rules are evaluated once per file, on the listing; the cells
+    are then matched to the read files by path. The planner broadcasts the
+    listing when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffled
+    semi join above it.
     """
     listed = discover_workbooks(files).select("path")
-    read_cells = cells.where(is_read_path(F.col("path")))
-    if listed.count() <= broadcast_files:
-        listed = F.broadcast(listed)
-    return read_cells.join(listed, "path", "left_semi")
+    return cells.join(listed, "path", "left_semi")
 
 
 def classify_trade_cells(cells: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from liquidus.operators import cleaning, dedup, shares
 from liquidus.plans.inputs import Inputs
+from liquidus.plans.sql_blocks import BASE, LATEST, MONTHLY, PANEL, with_blocks
 from liquidus.session import scratch_path
 from liquidus.sources.discovery import require_workbooks
 from liquidus.sources.sinks import read_trade_snapshot, write_trade_snapshot
@@ -193,3 +194,129 @@ def suspension_spells(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("trade_date").alias("end_date"),
         F.count(F.lit(1)).alias("n_days"),
     ).drop("grp")
+
+
+# ----------------------------------------------------------------------------
+# Reference statements (DuckDB) restating each query from the raw tables.
+
+
+DISCOVER_TRADE_WORKBOOKS_SQL = with_blocks(BASE[0]) + "SELECT path, bytes, modified FROM read_files"
+
+CLEANED_TRADES_SQL = with_blocks(*BASE) + (
+    "SELECT stock, trade_date, price, volume, amount, trdsta, path, row_no, year, month, date_key, yearmon "
+    "FROM trades"
+)
+
+TRADE_ROW_QUARANTINE_SQL = with_blocks(*BASE[:2]) + (
+    "SELECT path, row_no, reason, stkcd, trddt FROM classified WHERE NOT is_label AND reason IS NOT NULL"
+)
+
+WORKBOOK_QUALITY_REPORT_SQL = with_blocks(*BASE) + """
+SELECT c.path,
+  count(*) AS n_rows,
+  count(*) FILTER (WHERE c.is_label) AS n_label,
+  count(*) FILTER (WHERE NOT c.is_label AND c.reason IS NULL) AS n_valid,
+  count(*) FILTER (WHERE NOT c.is_label AND c.reason IS NOT NULL) AS n_bad,
+  (SELECT count(*) FROM trades t WHERE t.path = c.path AND t.blank_measure) AS n_blank,
+  (SELECT min(trade_date) FROM trades t WHERE t.path = c.path) AS first_date,
+  (SELECT max(trade_date) FROM trades t WHERE t.path = c.path) AS last_date,
+  max(c.loaded_at) AS loaded_at
+FROM classified c GROUP BY c.path
+"""
+
+INGEST_CAPITAL_CHANGES_SQL = with_blocks(*BASE) + (
+    "SELECT stock, change_date, shares, total_shares, path, row_no, yearmon FROM changes"
+)
+
+DUPLICATE_STOCK_DAYS_SQL = with_blocks(*BASE) + """
+SELECT stock, trade_date, count(*) AS n_rows, count(DISTINCT path) AS n_files,
+  count(DISTINCT (price, volume, amount)) AS n_versions,
+  count(DISTINCT (price, volume, amount)) > 1 AS conflicting
+FROM trades GROUP BY stock, trade_date HAVING count(*) >= 2
+"""
+
+LATEST_TRADE_PER_DAY_SQL = with_blocks(*BASE, LATEST) + (
+    "SELECT stock, trade_date, price, volume, amount, trdsta, path, row_no, yearmon FROM latest"
+)
+
+UNMATCHED_STOCKS_SQL = with_blocks(*BASE) + """
+SELECT stock, 'trades_only' AS side, count(*) AS n_rows FROM trades
+WHERE stock NOT IN (SELECT stock FROM changes) GROUP BY stock
+UNION ALL
+SELECT stock, 'changes_only' AS side, count(*) AS n_rows FROM changes
+WHERE stock NOT IN (SELECT stock FROM trades) GROUP BY stock
+"""
+
+SHARE_ORDER_CONFLICTS_SQL = with_blocks(*BASE) + """
+, ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY stock, yearmon ORDER BY path DESC, row_no DESC) AS rf,
+    row_number() OVER (PARTITION BY stock, yearmon ORDER BY change_date DESC, path DESC, row_no DESC) AS rd,
+    count(*) OVER (PARTITION BY stock, yearmon) AS n_changes
+  FROM changes
+)
+SELECT f.stock, f.yearmon, f.n_changes, f.shares AS file_shares, f.change_date AS file_date,
+  d.shares AS latest_shares, d.change_date AS latest_date
+FROM ranked f JOIN ranked d ON d.stock = f.stock AND d.yearmon = f.yearmon AND d.rd = 1
+WHERE f.rf = 1 AND (f.path <> d.path OR f.row_no <> d.row_no)
+"""
+
+MONTHLY_SHARES_LAST_IN_FILE_SQL = with_blocks(*BASE) + """
+SELECT stock, yearmon, coalesce(shares, 0.0) AS shares, change_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY stock, yearmon ORDER BY path DESC, row_no DESC) AS rn FROM changes
+) WHERE rn = 1
+"""
+
+MONTHLY_SHARES_LATEST_SQL = with_blocks(*BASE) + """
+SELECT stock, yearmon, shares, change_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY stock, yearmon ORDER BY change_date DESC, path DESC, row_no DESC) AS rn
+  FROM changes
+) WHERE rn = 1
+"""
+
+ZERO_HISTOGRAM_SQL = with_blocks(*BASE) + """
+SELECT CAST(CASE WHEN volume = 0 THEN 1 ELSE 0 END AS INTEGER) AS is_zero, count(*) AS n_rows
+FROM trades GROUP BY 1
+"""
+
+MONTHLY_VOLUME_SQL = with_blocks(*BASE, MONTHLY) + (
+    "SELECT stock, yearmon, n_rows, volume, amount, zero_rows FROM monthly"
+)
+
+STOCK_MONTH_ACTIVITY_SQL = with_blocks(*BASE, LATEST) + """
+SELECT t.stock, t.yearmon, t.n_rows, l.n_days, l.zero_days, l.volume, l.amount, l.first_date, l.last_date,
+  (SELECT price FROM latest x WHERE x.stock = t.stock AND x.trade_date = l.last_date) AS last_price
+FROM (SELECT stock, yearmon, count(*) AS n_rows FROM trades GROUP BY 1, 2) t
+JOIN (SELECT stock, yearmon, count(*) AS n_days, count(*) FILTER (WHERE volume = 0) AS zero_days,
+        sum(volume) AS volume, sum(amount) AS amount, min(trade_date) AS first_date, max(trade_date) AS last_date
+      FROM latest GROUP BY 1, 2) l ON l.stock = t.stock AND l.yearmon = t.yearmon
+"""
+
+MARKET_MONTHLY_TOTALS_SQL = with_blocks(*BASE, LATEST) + """
+SELECT yearmon, count(DISTINCT stock) AS n_stocks, count(DISTINCT trade_date) AS n_days,
+  sum(volume) AS volume, sum(amount) AS amount, count(*) FILTER (WHERE volume = 0) AS zero_stock_days
+FROM latest GROUP BY yearmon
+"""
+
+STOCK_TRADING_SPAN_SQL = with_blocks(*BASE, LATEST) + """
+SELECT stock, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS n_days,
+  count(*) FILTER (WHERE volume = 0) AS zero_days, count(DISTINCT yearmon) AS n_months
+FROM latest GROUP BY stock
+"""
+
+SUSPENSION_SPELLS_SQL = with_blocks(*BASE, LATEST) + """
+, ordered AS (
+  SELECT stock, trade_date, volume = 0 AS z,
+    CASE WHEN volume = 0 AND coalesce(lag(volume) OVER (PARTITION BY stock ORDER BY trade_date) <> 0, true)
+         THEN 1 ELSE 0 END AS starts
+  FROM latest
+),
+labelled AS (
+  SELECT *, sum(starts) OVER (PARTITION BY stock ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS spell
+  FROM ordered
+)
+SELECT stock, min(trade_date) AS start_date, max(trade_date) AS end_date, count(*) AS n_days
+FROM labelled WHERE z GROUP BY stock, spell
+"""
+
+SHARES_IN_EFFECT_SQL = with_blocks(*PANEL[:7]) + "SELECT stock, yearmon, shares, as_of FROM shares_eff"

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liquidus.operators import calendar, cleaning, dedup, factors, shares
+from liquidus.operators import calendar, cleaning, cross_section, dedup, factors, industry, returns, shares
 from liquidus.operators import as_coded as coded
 from liquidus.sources import tables
 from liquidus.sources.discovery import discover_workbooks
@@ -119,3 +119,29 @@ class Inputs:
         return coded.turnover_cells(
             self.observed_spine, self.monthly_on_axis, shares.monthly_shares_last_in_file(self.changes)
         )
+
+    # returns
+    @cached_property
+    def daily_returns(self) -> DataFrame:
+        return returns.daily_returns(self.latest_days)
+
+    @cached_property
+    def monthly_returns(self) -> DataFrame:
+        return returns.monthly_returns(self.latest_days)
+
+    @cached_property
+    def market_daily(self) -> DataFrame:
+        return returns.market_daily_return(self.daily_returns)
+
+    @cached_property
+    def panel_next(self) -> DataFrame:
+        return cross_section.with_next_return(self.factor_panel, self.monthly_returns)
+
+    # industry
+    @cached_property
+    def panel_industry(self) -> DataFrame:
+        return industry.industry_as_of(self.factor_panel, self.stock_industry, self.industry_classes)
+
+    @cached_property
+    def panel_sections(self) -> DataFrame:
+        return industry.with_section(self.factor_panel, self.panel_industry)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from liquidus.operators import as_coded as coded
 from liquidus.operators import factors
 from liquidus.plans.inputs import Inputs
+from liquidus.plans.sql_blocks import BASE, CODED_PANEL, PANEL, with_blocks
 from liquidus.session import scratch_path
 from liquidus.sources import sinks
 
@@ -190,3 +191,143 @@ def export_factor_csv_as_coded(spark: SparkSession, base_dir: str, out_path: str
     frame = sinks.factor_export_frame(factor_panel_as_coded(spark, base_dir), ("n_copies",))
     sinks.write_csv_with_bom(frame, target, ("Stkcd", "Yearmon"))
     return sinks.read_csv_export(spark, target, sinks.FACTOR_EXPORT_SCHEMA + ", n_copies bigint")
+
+
+# ----------------------------------------------------------------------------
+# Reference statements (DuckDB) restating each query from the raw tables.
+
+_AXES = BASE + PANEL[4:6]
+
+MONTH_AXIS_OBSERVED_SQL = with_blocks(*_AXES) + "SELECT yearmon, month_id FROM obs_axis"
+
+MONTH_AXIS_CALENDAR_SQL = with_blocks(*_AXES) + "SELECT yearmon, month_id FROM cal_axis"
+
+PANEL_SPINE_OBSERVED_SQL = with_blocks(*_AXES) + "SELECT stock, yearmon, month_id FROM obs_spine"
+
+PANEL_SPINE_CALENDAR_SQL = with_blocks(*_AXES) + "SELECT stock, yearmon, month_id FROM cal_spine"
+
+TRADES_WITH_MONTH_ID_SQL = with_blocks(*_AXES) + """
+SELECT t.path, t.row_no, t.stock, t.yearmon, a.month_id
+FROM trades t LEFT JOIN obs_axis a ON a.yearmon = t.yearmon
+"""
+
+OFF_AXIS_TRADES_SQL = with_blocks(*_AXES) + """
+SELECT yearmon, count(*) AS n_rows, count(DISTINCT stock) AS n_stocks
+FROM trades WHERE yearmon NOT IN (SELECT yearmon FROM obs_axis) GROUP BY yearmon
+"""
+
+VOLUME_LAGS_SQL = with_blocks(*_AXES) + """
+SELECT s.stock, s.yearmon, m1.volume AS volume_1, m2.volume AS volume_2, m3.volume AS volume_3
+FROM cal_spine s
+LEFT JOIN monthly m1 ON m1.stock = s.stock AND m1.mi = s.mi - 1
+LEFT JOIN monthly m2 ON m2.stock = s.stock AND m2.mi = s.mi - 2
+LEFT JOIN monthly m3 ON m3.stock = s.stock AND m3.mi = s.mi - 3
+"""
+
+DOLVOL_SQL = with_blocks(*PANEL) + "SELECT stock, yearmon, dolvol FROM factor_cells"
+
+TRAILING_TURNOVER_SQL = with_blocks(*PANEL) + "SELECT stock, yearmon, turn FROM factor_cells"
+
+ZERO_DAYS_SQL = with_blocks(*PANEL) + "SELECT stock, yearmon, zero FROM factor_cells"
+
+STD_DOLVOL_SQL = with_blocks(*PANEL) + "SELECT stock, yearmon, std_dolvol FROM factor_cells"
+
+STD_TURN_SQL = with_blocks(*PANEL) + "SELECT stock, yearmon, std_turn FROM factor_cells"
+
+TRAILING_TURNOVER_MEAN_SQL = with_blocks(*PANEL[:7]) + """
+SELECT s.stock, s.yearmon,
+  CASE WHEN e.shares IS NOT NULL AND e.shares <> 0
+        AND coalesce(m1.n_rows, 0) + coalesce(m2.n_rows, 0) + coalesce(m3.n_rows, 0) > 0
+       THEN (coalesce(m1.volume, 0) + coalesce(m2.volume, 0) + coalesce(m3.volume, 0)) / 3 / e.shares END AS turn_mean
+FROM cal_spine s
+JOIN shares_eff e ON e.stock = s.stock AND e.yearmon = s.yearmon
+LEFT JOIN monthly m1 ON m1.stock = s.stock AND m1.mi = s.mi - 1
+LEFT JOIN monthly m2 ON m2.stock = s.stock AND m2.mi = s.mi - 2
+LEFT JOIN monthly m3 ON m3.stock = s.stock AND m3.mi = s.mi - 3
+"""
+
+DOLVOL_PRICE_TIMES_VOLUME_SQL = with_blocks(*_AXES) + """
+, closes AS (
+  SELECT stock, yearmon, price AS close FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, yearmon
+                                 ORDER BY trade_date DESC, loaded_at DESC, path DESC, row_no DESC) AS rn
+    FROM trades
+  ) WHERE rn = 1
+)
+SELECT s.stock, s.yearmon,
+  CASE WHEN m2.n_rows > 0 AND m2.volume * c.close > 0 THEN ln(m2.volume * c.close) END AS dolvol_pv
+FROM cal_spine s
+LEFT JOIN monthly m2 ON m2.stock = s.stock AND m2.mi = s.mi - 2
+LEFT JOIN closes c ON c.stock = m2.stock AND c.yearmon = m2.yearmon
+"""
+
+FACTOR_PANEL_SQL = with_blocks(*PANEL) + (
+    "SELECT stock, yearmon, dolvol, turn, zero, std_dolvol, std_turn FROM factor_panel"
+)
+
+FACTOR_SUBSET_SQL = with_blocks(*PANEL) + """
+SELECT stock, yearmon, turn, zero FROM factor_cells
+WHERE coalesce(turn <> 0, false) OR coalesce(zero <> 0, false)
+"""
+
+PANEL_COVERAGE_SQL = with_blocks(*PANEL) + """
+SELECT c.yearmon, count(*) AS n_cells, count(p.stock) AS n_kept,
+  count(p.dolvol) AS n_dolvol, count(p.turn) AS n_turn, count(p.zero) AS n_zero,
+  count(p.std_dolvol) AS n_std_dolvol, count(p.std_turn) AS n_std_turn
+FROM factor_cells c LEFT JOIN factor_panel p ON p.stock = c.stock AND p.yearmon = c.yearmon
+GROUP BY c.yearmon
+"""
+
+EXPORT_FACTOR_CSV_SQL = with_blocks(*PANEL) + """
+SELECT stock AS Stkcd, yearmon AS Yearmon, dolvol, turn, zero, std_dolvol, std_turn FROM factor_panel
+"""
+
+DOLVOL_DAILY_AS_CODED_SQL = with_blocks(*CODED_PANEL) + """
+SELECT path, row_no, stock, month_id, amount,
+  CASE WHEN amount > 0 THEN ln(amount) WHEN amount = 0 THEN CAST('-inf' AS DOUBLE) ELSE CAST('nan' AS DOUBLE) END AS dolvol,
+  month_id + 2 AS month_id_2
+FROM axis_trades
+"""
+
+DOLVOL_DAILY_LAG2_AS_CODED_SQL = with_blocks(*CODED_PANEL) + """
+SELECT s.stock, s.yearmon, s.month_id, t.path, t.row_no,
+  CASE WHEN t.amount > 0 THEN ln(t.amount) WHEN t.amount = 0 THEN CAST('-inf' AS DOUBLE)
+       WHEN t.amount < 0 THEN CAST('nan' AS DOUBLE) END AS dolvol
+FROM obs_spine s LEFT JOIN axis_trades t ON t.stock = s.stock AND t.month_id = s.month_id - 2
+"""
+
+TRAILING_TURNOVER_AS_CODED_SQL = with_blocks(*CODED_PANEL) + (
+    "SELECT stock, yearmon, month_id, shares, turn FROM coded_turn"
+)
+
+ZERO_DAYS_AS_CODED_SQL = with_blocks(*CODED_PANEL) + """
+SELECT stock, month_id, count(*) AS zero, month_id + 1 AS month_id_1 FROM axis_trades GROUP BY stock, month_id
+"""
+
+STD_DOLVOL_AS_CODED_SQL = with_blocks(*CODED_PANEL) + """
+SELECT stock, month_id, stddev_samp(volume) AS std_dolvol FROM axis_trades GROUP BY stock, month_id
+"""
+
+STD_TURN_AS_CODED_SQL = with_blocks(*CODED_PANEL) + """
+SELECT stock, month_id, stddev_samp(amount) AS std_turn FROM axis_trades GROUP BY stock, month_id
+"""
+
+FACTOR_PANEL_AS_CODED_SQL = with_blocks(*CODED_PANEL) + """
+, coded_rows AS (
+  SELECT c.stock, c.yearmon,
+    CASE WHEN t.amount > 0 THEN ln(t.amount) WHEN t.amount = 0 THEN CAST('-inf' AS DOUBLE) ELSE 0.0 END AS dolvol,
+    c.turn,
+    CAST(c.n AS BIGINT) AS zero,
+    CASE WHEN c.n < 2 THEN 0.0 ELSE c.sd_volume END AS std_dolvol,
+    CASE WHEN c.n < 2 THEN 0.0 ELSE c.sd_amount END AS std_turn,
+    CAST(greatest(c.n_lag2, 1) * greatest(c.n_lag2, 1) AS BIGINT) AS n_copies
+  FROM coded_turn c LEFT JOIN axis_trades t ON t.stock = c.stock AND t.month_id = c.month_id
+)
+SELECT * FROM coded_rows
+WHERE dolvol + turn + zero + std_dolvol + std_turn <> 0 OR isnan(dolvol + turn + zero + std_dolvol + std_turn)
+"""
+
+EXPORT_FACTOR_CSV_AS_CODED_SQL = FACTOR_PANEL_AS_CODED_SQL.replace(
+    "SELECT * FROM coded_rows",
+    "SELECT stock AS Stkcd, yearmon AS Yearmon, dolvol, turn, zero, std_dolvol, std_turn, n_copies FROM coded_rows",
+)

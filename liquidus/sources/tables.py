@@ -48,3 +48,4 @@ def stock_industry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def industry_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, INDUSTRY_CLASSES)
+
