@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from liquidus.operators import cross_section as xs
 from liquidus.operators import regression
 from liquidus.plans.inputs import Inputs
-from liquidus.plans.sql_blocks import PANEL, with_blocks
+from liquidus.plans.sql_blocks import LATEST, PANEL, with_blocks
+
+
+def long_factors_frame(panel: DataFrame) -> DataFrame:
+    """The panel in long form: one (stock, yearmon, factor, value) row per non-null value."""
+    return xs.long_factors(panel)
 
 
 def factor_cross_section_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,3 +162,73 @@ SELECT yearmon, CAST(rank AS INTEGER) AS rank, stock, dolvol FROM (
   FROM factor_panel WHERE dolvol IS NOT NULL
 ) WHERE rank <= 10
 """
+
+_NEXT = """
+priced AS (SELECT * FROM latest WHERE price > 0),
+closes AS (
+  SELECT stock, yearmon, price AS close, (yearmon // 100) * 12 + yearmon % 100 - 1 AS mi FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, yearmon ORDER BY trade_date DESC) AS rn FROM priced
+  ) WHERE rn = 1
+),
+mrets AS (
+  SELECT c.stock, c.mi, c.close / p.close - 1 AS ret
+  FROM closes c JOIN closes p ON p.stock = c.stock
+   AND p.mi = (SELECT max(x.mi) FROM closes x WHERE x.stock = c.stock AND x.mi < c.mi)
+),
+paired AS (
+  SELECT l.stock, l.yearmon, l.factor, l.value, m.ret AS next_ret
+  FROM long l JOIN mrets m ON m.stock = l.stock AND m.mi = (l.yearmon // 100) * 12 + l.yearmon % 100
+)"""
+
+_NEXT_BLOCKS = (*PANEL, LATEST, _LONG, _NEXT)
+
+FACTOR_RANK_IC_SQL = with_blocks(*_NEXT_BLOCKS) + """
+, ranked AS (
+  SELECT yearmon, factor, value, next_ret,
+    rank() OVER (PARTITION BY yearmon, factor ORDER BY value)
+      + (count(*) OVER (PARTITION BY yearmon, factor, value) - 1) / 2.0 AS rv,
+    rank() OVER (PARTITION BY yearmon, factor ORDER BY next_ret)
+      + (count(*) OVER (PARTITION BY yearmon, factor, next_ret) - 1) / 2.0 AS rr
+  FROM paired
+),
+ic AS (
+  SELECT yearmon, factor, count(*) AS n,
+    CASE WHEN count(*) >= 3 AND min(value) < max(value) AND min(next_ret) < max(next_ret) THEN corr(rv, rr) END AS ic
+  FROM ranked GROUP BY yearmon, factor
+),
+grid AS (
+  SELECT DISTINCT p.yearmon, f.factor FROM factor_panel p
+  CROSS JOIN (VALUES ('dolvol'), ('turn'), ('zero'), ('std_dolvol'), ('std_turn')) f(factor)
+)
+SELECT g.yearmon, g.factor, coalesce(i.n, 0) AS n, i.ic
+FROM grid g LEFT JOIN ic i ON i.yearmon = g.yearmon AND i.factor = g.factor
+"""
+
+QUINTILE_PORTFOLIO_RETURNS_SQL = with_blocks(*_NEXT_BLOCKS) + """
+, pos AS (
+  SELECT yearmon, factor, next_ret,
+    row_number() OVER (PARTITION BY yearmon, factor ORDER BY value, stock) AS i,
+    count(*) OVER (PARTITION BY yearmon, factor) AS n
+  FROM paired
+)
+SELECT yearmon, factor, CAST(floor(5 * (i - 1) / n) + 1 AS INTEGER) AS quintile, count(*) AS n_stocks,
+  avg(next_ret) AS mean_ret
+FROM pos WHERE n >= 5 GROUP BY 1, 2, 3
+"""
+
+LONG_SHORT_SUMMARY_SQL = QUINTILE_PORTFOLIO_RETURNS_SQL.replace(
+    "SELECT yearmon, factor, CAST(floor(5 * (i - 1) / n) + 1 AS INTEGER) AS quintile, count(*) AS n_stocks,",
+    ", q AS (SELECT yearmon, factor, CAST(floor(5 * (i - 1) / n) + 1 AS INTEGER) AS quintile, count(*) AS n_stocks,",
+).replace(
+    "FROM pos WHERE n >= 5 GROUP BY 1, 2, 3\n",
+    """FROM pos WHERE n >= 5 GROUP BY 1, 2, 3),
+spreads AS (
+  SELECT a.factor, a.yearmon, a.mean_ret - b.mean_ret AS spread
+  FROM q a JOIN q b ON a.factor = b.factor AND a.yearmon = b.yearmon AND a.quintile = 5 AND b.quintile = 1
+)
+SELECT factor, count(*) AS n_months, avg(spread) AS mean_spread,
+  CASE WHEN count(*) >= 2 AND stddev_samp(spread) > 0 THEN avg(spread) / (stddev_samp(spread) / sqrt(count(*))) END
+    AS t_stat
+FROM spreads GROUP BY factor
+""",
+)
