@@ -10,13 +10,19 @@ of very different magnitude do not ruin the conditioning.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Send this module's functions to Python workers by value, so executors run
+# them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FACTORS = ("dolvol", "turn", "zero", "std_dolvol", "std_turn")
 TERMS = ("intercept",) + FACTORS
 MIN_STOCKS = 10
