@@ -176,3 +176,15 @@ def beta_idiovol(daily: DataFrame, market: DataFrame) -> DataFrame:
         F.sqrt(ssr / (n - 2)).alias("idiovol"),
         F.col("n").cast("bigint").alias("n_days"),
     )
+
+
+def rolling_turnover(days_with_shares: DataFrame, n_days: int = 20) -> DataFrame:
+    """Mean daily turnover over each stock's last ``n_days`` rows (defined turnovers only)."""
+    daily_turn = F.when(F.col("shares") != 0, F.col("volume") / F.col("shares"))
+    w = Window.partitionBy("stock").orderBy("trade_date").rowsBetween(-(n_days - 1), 0)
+    t = days_with_shares.withColumn("daily_turn", daily_turn)
+    return t.select(
+        "stock", "trade_date",
+        F.avg("daily_turn").over(w).alias("turn20"),
+        F.count("daily_turn").over(w).alias("n_used"),
+    )

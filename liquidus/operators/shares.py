@@ -100,3 +100,29 @@ def shares_in_effect(spine: DataFrame, changes: DataFrame) -> DataFrame:
     """(stock, yearmon, shares, as_of) for every spine cell."""
     cells = spine.join(monthly_known_shares(changes), ["stock", "yearmon"], "left")
     return carry_shares_forward(cells).select("stock", "yearmon", "shares", "as_of")
+
+
+def daily_shares_as_of(days: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each day row with the shares of the latest change on or before its date (non-null counts only).
+
+    An as-of join written as one ordered pass per stock: change events and
+    day rows are unioned and sorted by date, events before days on the same
+    date and, among events, by (path, row_no); every day row takes the last
+    share count seen. No change row is paired with more than the rows that
+    follow it in its own stock's sequence.
+    """
+    events = changes.where(F.col("shares").isNotNull()).select(
+        "stock", F.col("change_date").alias("on"), F.lit(0).alias("kind"), "path", "row_no",
+        F.col("shares").alias("ev_shares"), F.lit(None).cast("date").alias("trade_date"),
+        F.lit(None).cast("double").alias("volume"),
+    )
+    rows = days.select(
+        "stock", F.col("trade_date").alias("on"), F.lit(1).alias("kind"),
+        F.lit(None).cast("string").alias("path"), F.lit(None).cast("long").alias("row_no"),
+        F.lit(None).cast("double").alias("ev_shares"), "trade_date", "volume",
+    )
+    w = Window.partitionBy("stock").orderBy("on", "kind", "path", "row_no").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    merged = events.unionByName(rows).withColumn("shares", F.last("ev_shares", ignorenulls=True).over(w))
+    return merged.where(F.col("kind") == 1).select("stock", "trade_date", "volume", "shares")

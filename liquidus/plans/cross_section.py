@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liquidus.operators import cross_section as xs
-from liquidus.operators import regression
+from liquidus.operators import industry, model, regression
 from liquidus.plans.inputs import Inputs
 from liquidus.plans.sql_blocks import LATEST, PANEL, with_blocks
 
@@ -80,6 +80,18 @@ def fama_macbeth_liquidity(spark: SparkSession, base_dir: str) -> DataFrame:
     return regression.fama_macbeth(regression.monthly_coefficients(moments))
 
 
+def return_model_from_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions of next-month returns from rank-scaled factors and industry dummies.
+
+    Trained on the earlier months, with the later months held out; every
+    row carries its split, the realised next return and the prediction.
+    """
+    inp = Inputs(spark, base_dir)
+    ranked = xs.rank_scaled(inp.factor_panel)
+    dummies = industry.dummies(inp.panel_industry)
+    return model.fit_and_predict(model.model_frame(ranked, dummies, inp.panel_next))
+
+
 # ----------------------------------------------------------------------------
 # Reference statements (DuckDB) restating each query from the raw tables.
 

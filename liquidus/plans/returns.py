@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liquidus.operators import returns
+from liquidus.operators import returns, shares
 from liquidus.plans.inputs import Inputs
 from liquidus.plans.sql_blocks import BASE, LATEST, PANEL, with_blocks
 
@@ -67,6 +67,12 @@ def beta_idiovol(spark: SparkSession, base_dir: str) -> DataFrame:
     return returns.beta_idiovol(inp.daily_returns, inp.market_daily)
 
 
+def rolling_turnover_20d(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean daily turnover over each stock's last 20 trading days, shares as of each day."""
+    inp = Inputs(spark, base_dir)
+    return returns.rolling_turnover(shares.daily_shares_as_of(inp.latest_days, inp.changes), 20)
+
+
 # ----------------------------------------------------------------------------
 # Reference statements (DuckDB) restating each query from the raw tables.
 
@@ -168,3 +174,18 @@ SELECT stock, CAST((mi // 12) * 100 + mi % 12 + 1 AS INTEGER) AS yearmon, beta,
   n AS n_days
 FROM res
 """
+
+ROLLING_TURNOVER_20D_SQL = with_blocks(*BASE, LATEST) + """
+, with_shares AS (
+  SELECT d.stock, d.trade_date, d.volume, (
+    SELECT c.shares FROM changes c
+    WHERE c.stock = d.stock AND c.shares IS NOT NULL AND c.change_date <= d.trade_date
+    ORDER BY c.change_date DESC, c.path DESC, c.row_no DESC LIMIT 1) AS shares
+  FROM latest d
+),
+turns AS (SELECT *, CASE WHEN shares <> 0 THEN volume / shares END AS t FROM with_shares)
+SELECT stock, trade_date,
+  avg(t) OVER (PARTITION BY stock ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS turn20,
+  count(t) OVER (PARTITION BY stock ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS n_used
+FROM turns
+"""
