@@ -320,3 +320,9 @@ FROM labelled WHERE z GROUP BY stock, spell
 """
 
 SHARES_IN_EFFECT_SQL = with_blocks(*PANEL[:7]) + "SELECT stock, yearmon, shares, as_of FROM shares_eff"
+
+CAPITAL_CHANGE_QUARANTINE_SQL = with_blocks(*BASE[:4]) + """
+SELECT path, row_no, CASE WHEN stkcd IS NULL OR trim(stkcd) = '' THEN 'missing_code' ELSE 'bad_date' END AS reason,
+  stkcd, shrchgdt
+FROM change_rows WHERE stkcd IS NULL OR trim(stkcd) = '' OR d IS NULL
+"""
