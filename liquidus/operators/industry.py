@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liquidus.functions import month_end
+from liquidus.functions import month_end, strip
 
 # Section letters of the industry classification, in order.
 SECTIONS = tuple("ABCDEFGHIJKLMNOPQRS")
@@ -24,7 +24,7 @@ FACTORS = ("dolvol", "turn", "zero", "std_dolvol", "std_turn")
 
 def clean_links(links: DataFrame, classes: DataFrame) -> DataFrame:
     """Links whose code, trimmed and upper-cased, is a known class: (stock, effective, indcd)."""
-    code = F.upper(F.trim(F.col("indcd")))
+    code = F.upper(strip(F.col("indcd")))
     known = F.broadcast(classes.select(F.col("indcd").alias("code")))
     return (
         links.select("stkcd", "effective", code.alias("code"))

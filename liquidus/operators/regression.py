@@ -90,5 +90,6 @@ def fama_macbeth(coefficients: DataFrame) -> DataFrame:
         F.avg("coef").alias("mean_coef"),
         F.stddev_samp("coef").alias("sd"),
     )
-    t = F.when(F.col("n_months") >= 2, F.col("mean_coef") / (F.col("sd") / F.sqrt(F.col("n_months"))))
+    t = F.when((F.col("n_months") >= 2) & (F.col("sd") != 0),
+               F.col("mean_coef") / (F.col("sd") / F.sqrt(F.col("n_months"))))
     return g.select("term", "n_months", "mean_coef", t.alias("t_stat"))
