@@ -1,7 +1,9 @@
 """Writers for the cleaned trade snapshot, the factor panel table and CSV exports.
 
 All writers are distributed: every task writes its own part files, nothing
-is gathered on one node. Overwrites only ever target the path given.
+is gathered on one node. A writer never removes data: by default it fails
+when the target path already exists, and the caller passes another save
+mode only for a path it owns.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ FACTOR_EXPORT_SCHEMA = (
 )
 
 
-def write_trade_snapshot(trades: DataFrame, path: str) -> None:
+def write_trade_snapshot(trades: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write cleaned trade rows as Parquet partitioned by year.
 
     Rows are clustered by year before the write so each task writes to few
@@ -31,7 +33,7 @@ def write_trade_snapshot(trades: DataFrame, path: str) -> None:
         trades.select(*TRADE_COLUMNS)
         .repartition("year")
         .sortWithinPartitions("stock", "trade_date")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("year")
         .parquet(path)
     )
@@ -42,7 +44,7 @@ def read_trade_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRADE_COLUMNS)
 
 
-def write_factor_panel(panel: DataFrame, path: str) -> None:
+def write_factor_panel(panel: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the panel as a Parquet table keyed by (stock, yearmon).
 
     Rows are hash-partitioned by stock and sorted by (stock, yearmon) within
@@ -52,12 +54,12 @@ def write_factor_panel(panel: DataFrame, path: str) -> None:
     (
         panel.repartition("stock")
         .sortWithinPartitions("stock", "yearmon")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .parquet(path)
     )
 
 
-def write_csv_with_bom(df: DataFrame, path: str, sort_cols: tuple[str, ...]) -> None:
+def write_csv_with_bom(df: DataFrame, path: str, sort_cols: tuple[str, ...], mode: str = "errorifexists") -> None:
     """Write CSV with a header line, each part file starting with a UTF-8 byte-order mark.
 
     The rows are range-partitioned and sorted by ``sort_cols``, so the part
@@ -70,7 +72,7 @@ def write_csv_with_bom(df: DataFrame, path: str, sort_cols: tuple[str, ...]) ->
     first = df.columns[0]
     ordered = df.orderBy(*sort_cols).withColumnRenamed(first, BOM + first)
     (
-        ordered.write.mode("overwrite")
+        ordered.write.mode(mode)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("nullValue", "")

@@ -20,10 +20,10 @@ State
 Exactly once
     Row outputs use the file sink, whose commit log makes each micro-batch
     land once even when a batch is replayed after a failure. Aggregates run
-    in update mode and write each micro-batch's changed keys to its own
-    ``batch_id`` partition, overwritten on replay; the result is the latest
-    row per key across partitions. Every query keeps its progress in its own
-    checkpoint folder and resumes from it after a stop.
+    in update mode and write each micro-batch's changed keys once, through a
+    commit record per batch (:mod:`liquidus.streaming.commits`); the result
+    is the latest row per key across batches. Every query keeps its progress
+    in its own checkpoint folder and resumes from it after a stop.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from liquidus.operators import cleaning
+from liquidus.streaming import commits
 
 LATE_AFTER_DAYS = 60
 # Longest time from a trading day to the deadline of its month: 31 days of
@@ -126,19 +127,15 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def changelog_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch's rows to its own partition.
-
-    Replaying a batch after a failure overwrites the same partition, so the
-    changelog holds every batch exactly once.
-    """
+    """A ``foreachBatch`` function writing each micro-batch's changed keys once (see :mod:`commits`)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        commits.write_batch(batch, path, batch_id)
     return write
 
 
 def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """The latest row per key across all committed micro-batches of a changelog."""
-    log = spark.read.schema(schema + ", batch_id long").parquet(path)
+    log = commits.read_committed(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -15,9 +15,10 @@ plus the recomputed rows that pass the keep rule. So new keys are
 inserted, changed rows updated and rows that stop qualifying deleted.
 
 The panel is written as one version per micro-batch, and a one-row commit
-record marks the version complete. Replaying a batch after a failure
-rebuilds the same version from the last committed version before it, so a
-restart never applies a batch twice. Capital changes are an input table
+record marks the version complete (:mod:`liquidus.streaming.commits`). A
+batch whose version committed is skipped when replayed; one that failed
+before committing is rebuilt from the last committed version before it, so
+a restart never applies a batch twice and nothing is ever deleted. Capital changes are an input table
 read when the job starts.
 """
 
@@ -25,7 +26,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from liquidus.functions import month_index, yearmon_from_index
 from liquidus.operators import calendar, cleaning, factors
 from liquidus.sources.sinks import write_factor_panel
+from liquidus.streaming import commits
 from liquidus.streaming.trade_stream import classified_stream
 
 PARTIAL_SCHEMA = (
@@ -89,15 +90,6 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose panel version is complete, from the commit log (one row per batch)."""
-    try:
-        log = spark.read.schema("v long").parquet(os.path.join(root, "commits"))
-        return sorted(r["v"] for r in log.collect())
-    except AnalysisException:
-        return []
-
-
 class PanelUpsert:
     """``foreachBatch`` function that merges each micro-batch into the panel table under ``root``."""
 
@@ -110,8 +102,11 @@ class PanelUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        monthly_partials(batch).write.mode("overwrite").parquet(self._path("partials", f"batch_id={batch_id}"))
-        partials = spark.read.schema(PARTIAL_SCHEMA + ", batch_id long").parquet(self._path("partials"))
+        panel_root = self._path("panel")
+        if batch_id in commits.committed_batches(spark, panel_root):
+            return
+        commits.write_batch(monthly_partials(batch), self._path("partials"), batch_id)
+        partials = commits.read_committed(spark, self._path("partials"), PARTIAL_SCHEMA)
         partials = partials.where(F.col("batch_id") <= batch_id)
         before = partials.where(F.col("batch_id") < batch_id)
         current = partials.where(F.col("batch_id") == batch_id)
@@ -126,8 +121,7 @@ class PanelUpsert:
             F.explode(F.sequence(F.lit(0), F.lit(DEPENDENT_MONTHS))).alias("k"),
             month_index(F.col("yearmon")).alias("mi"),
         ).select("stock", yearmon_from_index(F.col("mi") + F.col("k")).alias("yearmon")).distinct()
-        grew = old_bounds != new_bounds
-        if grew:
+        if old_bounds != new_bounds:
             spine = calendar.panel_spine(stocks, axis)
             lo, hi = old_bounds if old_bounds else (None, None)
             mi = month_index(F.col("yearmon"))
@@ -140,17 +134,18 @@ class PanelUpsert:
         cells = factors.factor_cells(spine, monthly, self.changes)
         fresh = factors.factor_panel(cells.join(touched, ["stock", "yearmon"], "left_semi"))
 
-        earlier = [v for v in _committed_versions(spark, self.root) if v < batch_id]
+        earlier = [v for v in commits.committed_batches(spark, panel_root) if v < batch_id]
         if earlier:
-            old = spark.read.schema(PANEL_SCHEMA).parquet(self._path("panel", f"v={earlier[-1]}"))
-            kept = old.join(touched, ["stock", "yearmon"], "left_anti")
-            panel = kept.unionByName(fresh)
+            old = _panel_version(spark, panel_root, earlier[-1])
+            panel = old.join(touched, ["stock", "yearmon"], "left_anti").unionByName(fresh)
         else:
             panel = fresh
-        write_factor_panel(panel, self._path("panel", f"v={batch_id}"))
-        spark.createDataFrame([(batch_id,)], "v long").write.mode("overwrite").parquet(
-            self._path("commits", f"batch={batch_id}")
-        )
+        commits.write_batch(panel, panel_root, batch_id, write_factor_panel)
+
+
+def _panel_version(spark: SparkSession, panel_root: str, batch_id: int) -> DataFrame:
+    rows = commits.read_committed(spark, panel_root, PANEL_SCHEMA)
+    return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def _bounds(partials: DataFrame, changes: DataFrame) -> tuple[int, int] | None:
@@ -178,8 +173,8 @@ def start_panel_upsert(cells: DataFrame, files: DataFrame, out_dir: str, checkpo
 
 def read_panel(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest committed version of the panel table."""
-    root = os.path.join(out_dir, "upsert")
-    versions = _committed_versions(spark, root)
+    panel_root = os.path.join(out_dir, "upsert", "panel")
+    versions = commits.committed_batches(spark, panel_root)
     if not versions:
         return spark.createDataFrame([], PANEL_SCHEMA)
-    return spark.read.schema(PANEL_SCHEMA).parquet(os.path.join(root, "panel", f"v={versions[-1]}"))
+    return _panel_version(spark, panel_root, versions[-1])

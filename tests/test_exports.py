@@ -12,6 +12,7 @@ from liquidus.sources import sinks
 
 def test_csv_round_trip(spark):
     inf = float("inf")
+    # Made-up factor rows for the test, with infinities, NaN and blanks.
     rows = [
         ("000010", 202002, 1.5, inf, 3, None, 0.25),
         ("000002", 202001, -inf, float("nan"), 0, 2.0, None),

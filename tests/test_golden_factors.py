@@ -17,6 +17,7 @@ import pytest
 from liquidus.operators import as_coded as coded
 from liquidus.operators import calendar, factors, shares
 
+# Made-up trades and capital changes for the test.
 TRADES = [
     ("000001", date(2020, 1, 2), 10.0, 100.0, 1000.0),
     ("000001", date(2020, 1, 3), 10.0, 300.0, 3000.0),
