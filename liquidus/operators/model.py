@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liquidus.session import ensure_checkpoint_dir
+
 RANK_FEATURES = ("dolvol_rank", "turn_rank", "zero_rank", "std_dolvol_rank", "std_turn_rank")
 SECTION_FEATURES = tuple(f"ind_{s}" for s in "abcdefghijklmnopqrs")
 TRAIN_SHARE = 0.8
@@ -43,8 +45,14 @@ def time_split(frame: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
 
 def fit_and_predict(frame: DataFrame, features: tuple[str, ...] = RANK_FEATURES + SECTION_FEATURES,
                     reg_param: float = REG_PARAM) -> DataFrame:
-    """Fit on the train months and return every row with its ``prediction`` and ``split``."""
-    split = time_split(frame)
+    """Fit on the train months and return every row with its ``prediction`` and ``split``.
+
+    The model frame (one row per panel row) is checkpointed to the session's
+    checkpoint folder first, so the passes of the solver and the scoring do
+    not re-derive it from the daily rows.
+    """
+    ensure_checkpoint_dir(frame.sparkSession)
+    split = time_split(frame.checkpoint())
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(split)
     lr = LinearRegression(featuresCol="features", labelCol="next_ret", regParam=reg_param,
                           elasticNetParam=0.0, solver="normal")

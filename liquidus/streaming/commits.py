@@ -23,7 +23,9 @@ COMMIT_SCHEMA = "batch_id long, attempt string"
 def commits(spark: SparkSession, root: str) -> DataFrame:
     """(batch_id, attempt) of the committed attempt of every batch (one small row per batch)."""
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(root, "commits"))
+        log = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(
+            os.path.join(root, "commits")
+        )
     except AnalysisException:
         return spark.createDataFrame([], COMMIT_SCHEMA)
     return log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
