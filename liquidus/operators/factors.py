@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liquidus.functions import ln_positive, ratio_or_null
+from liquidus.functions import ln_positive, ratio_or_null, yearmon_of
 from liquidus.operators.shares import carry_shares_forward, monthly_known_shares
 
 FACTORS = ("dolvol", "turn", "zero", "std_dolvol", "std_turn")
@@ -46,6 +46,37 @@ def monthly_activity(trades: DataFrame) -> DataFrame:
     )
 
 
+def monthly_from_days(days: DataFrame) -> DataFrame:
+    """The :func:`monthly_activity` columns merged from stock-day partials.
+
+    Squared deviations add up after moving each day's mean to the month's:
+    M2 = sum(M2_d + n_d (mean_d - mean)^2), then sd = sqrt(M2 / (n - 1)).
+    """
+    d = days.withColumn("yearmon", yearmon_of(F.col("trade_date")))
+    key = Window.partitionBy("stock", "yearmon")
+    n_all = F.sum("n_rows").over(key)
+    d = d.select(
+        "stock", "yearmon", "n_rows", "volume", "amount", "zero_rows",
+        "mean_volume", "m2_volume", "mean_amount", "m2_amount",
+        (F.sum("volume").over(key) / n_all).alias("mu_v"),
+        (F.sum("amount").over(key) / n_all).alias("mu_a"),
+    )
+    m = d.groupBy("stock", "yearmon").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("volume").alias("volume"),
+        F.sum("amount").alias("amount"),
+        F.sum("zero_rows").alias("zero_rows"),
+        F.sum(F.col("m2_amount") + F.col("n_rows") * (F.col("mean_amount") - F.col("mu_a")) ** 2).alias("m2a"),
+        F.sum(F.col("m2_volume") + F.col("n_rows") * (F.col("mean_volume") - F.col("mu_v")) ** 2).alias("m2v"),
+    )
+    many = F.col("n_rows") >= 2
+    return m.select(
+        "stock", "yearmon", "n_rows", "volume", "amount", "zero_rows",
+        F.when(many, F.sqrt(F.col("m2a") / (F.col("n_rows") - 1))).alias("sd_amount"),
+        F.when(many, F.sqrt(F.col("m2v") / (F.col("n_rows") - 1))).alias("sd_volume"),
+    )
+
+
 def spine_with_activity(spine: DataFrame, monthly: DataFrame) -> DataFrame:
     """Left join of the stock-month aggregate onto the spine."""
     return spine.join(monthly, ["stock", "yearmon"], "left")
