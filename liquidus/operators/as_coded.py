@@ -1,6 +1,7 @@
-"""The factor definitions exactly as the original pandas project computes them.
+"""The as-coded preset: the legacy factor definitions, reproduced exactly.
 
-These reproduce its results for comparison and migration, defects included:
+They are kept so results can be compared with outputs of the legacy
+definitions during migration, defects included:
 
 * months are positions on the observed axis, so a lag jumps calendar gaps
   and trades in months without any capital change are ignored;
@@ -117,8 +118,8 @@ def trailing_turnover(turn_cells: DataFrame) -> DataFrame:
 def finite_panel(turn_cells: DataFrame) -> DataFrame:
     """The intermediate turnover panel with lag-one counts and amount deviation.
 
-    Infinities, NaN and blanks are made 0, as the project clears them before
-    assembly. ``zero`` is the trade-row count of the previous axis month and
+    Infinities, NaN and blanks are made 0, as the legacy definitions clear
+    them before assembly. ``zero`` is the trade-row count of the previous axis month and
     ``n_copies`` the number of lag-two rows each cell would be repeated by.
     """
     return turn_cells.select(

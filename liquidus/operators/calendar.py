@@ -3,8 +3,8 @@
 Two axes number months from 0:
 
 * the *observed* axis holds only months in which some stock had a capital
-  change, numbered densely so calendar gaps close (the project's original
-  month numbering);
+  change, numbered densely so calendar gaps close (the legacy month
+  numbering, kept for the as-coded preset);
 * the *calendar* axis holds every month from the first to the last month seen
   in trades or capital changes.
 

@@ -3,8 +3,8 @@
 A stock can have several capital changes in one month and the change file is
 not fully in date order, so "the" count of a month needs a rule:
 
-* *last in file*: the row with the greatest (path, row_no), as the original
-  project picks it;
+* *last in file*: the row with the greatest (path, row_no), the legacy rule
+  of the as-coded preset;
 * *latest*: the row with the greatest (change_date, path, row_no).
 
 ``shares_in_effect`` carries the latest known non-null count forward to
