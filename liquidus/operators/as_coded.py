@@ -31,6 +31,24 @@ def _by_stock():
     return Window.partitionBy("stock").orderBy("month_id")
 
 
+def attach_rows(cells: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``cells LEFT JOIN rows`` on ``keys``, written so a hot key never lands in one task.
+
+    A stock-month can hold a large share of all daily rows. Skewed sides are
+    split at run time for inner joins, not for the non-preserved side of an
+    outer join, so the matched rows come from an inner join and the cells
+    without rows from an anti join against the distinct keys of ``rows``
+    (a pre-aggregated, small side); the union equals the left outer join.
+    """
+    matched = cells.join(rows, keys, "inner")
+    row_keys = rows.select(*keys).distinct()
+    missing = cells.join(row_keys, keys, "left_anti")
+    extra = [c for c in rows.columns if c not in keys]
+    for c, dtype in rows.select(*extra).dtypes:
+        missing = missing.withColumn(c, F.lit(None).cast(dtype))
+    return matched.unionByName(missing)
+
+
 def trades_on_axis(trades: DataFrame, axis: DataFrame) -> DataFrame:
     """Trade rows whose month is on the (broadcast, month-bounded) axis, with month_id."""
     return trades.join(F.broadcast(axis), "yearmon")
@@ -60,7 +78,7 @@ def daily_log_amount_lag2(spine: DataFrame, trades: DataFrame, axis: DataFrame)
     daily = daily_log_amount(trades, axis).select(
         "stock", F.col("month_id_2").alias("month_id"), "path", "row_no", "dolvol"
     )
-    return spine.join(daily, ["stock", "month_id"], "left").select(
+    return attach_rows(spine, daily, ["stock", "month_id"]).select(
         "stock", "yearmon", "month_id", "path", "row_no", "dolvol"
     )
 
@@ -139,7 +157,7 @@ def factor_table(turn_cells: DataFrame, trades: DataFrame, axis: DataFrame) -> D
     (infinities cancelling) is kept.
     """
     daily = trades_on_axis(trades, axis).select("stock", "month_id", "amount")
-    rows = turn_cells.join(daily, ["stock", "month_id"], "left")
+    rows = attach_rows(turn_cells, daily, ["stock", "month_id"])
     amount = F.col("amount")
     dolvol = F.when(amount > 0, F.log(amount)).when(amount == 0, F.lit(float("-inf"))).otherwise(F.lit(0.0))
     small = F.col("n") < 2
