@@ -188,3 +188,24 @@ def rolling_turnover(days_with_shares: DataFrame, n_days: int = 20) -> DataFrame
         F.avg("daily_turn").over(w).alias("turn20"),
         F.count("daily_turn").over(w).alias("n_used"),
     )
+
+
+def turnover_volatility(days_with_shares: DataFrame) -> DataFrame:
+    """Sample deviation of daily turnover (volume / shares as of the day) per stock-month.
+
+    Days without a defined turnover are left out; months need two defined days.
+    """
+    t = days_with_shares.select(
+        "stock", yearmon_of(F.col("trade_date")).alias("yearmon"),
+        F.when(F.col("shares") != 0, F.col("volume") / F.col("shares")).alias("daily_turn"),
+    ).where(F.col("daily_turn").isNotNull())
+    g = t.groupBy("stock", "yearmon").agg(
+        F.stddev_samp("daily_turn").alias("turnvol"), F.count(F.lit(1)).alias("n_days")
+    )
+    return g.where(F.col("n_days") >= 2)
+
+
+def illiquidity_rank(amihud: DataFrame) -> DataFrame:
+    """Each stock's percentile (0 = most liquid, 1 = least) of Amihud illiquidity within its month."""
+    w = Window.partitionBy("yearmon").orderBy("ill")
+    return amihud.select("stock", "yearmon", "ill", F.percent_rank().over(w).alias("ill_pct"))

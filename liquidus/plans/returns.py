@@ -73,6 +73,17 @@ def rolling_turnover_20d(spark: SparkSession, base_dir: str) -> DataFrame:
     return returns.rolling_turnover(shares.daily_shares_as_of(inp.latest_days, inp.changes), 20)
 
 
+def turnover_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sample deviation of daily turnover within the month, shares as of each day."""
+    inp = Inputs(spark, base_dir)
+    return returns.turnover_volatility(shares.daily_shares_as_of(inp.latest_days, inp.changes))
+
+
+def illiquidity_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly cross-sectional percentile of Amihud illiquidity."""
+    return returns.illiquidity_rank(returns.amihud_illiquidity(Inputs(spark, base_dir).daily_returns))
+
+
 # ----------------------------------------------------------------------------
 # Reference statements (DuckDB) restating each query from the raw tables.
 
@@ -189,3 +200,27 @@ SELECT stock, trade_date,
   count(t) OVER (PARTITION BY stock ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS n_used
 FROM turns
 """
+
+TURNOVER_VOLATILITY_SQL = with_blocks(*BASE, LATEST) + """
+, with_shares AS (
+  SELECT d.stock, d.trade_date, d.volume, (
+    SELECT c.shares FROM changes c
+    WHERE c.stock = d.stock AND c.shares IS NOT NULL AND c.change_date <= d.trade_date
+    ORDER BY c.change_date DESC, c.path DESC, c.row_no DESC LIMIT 1) AS shares
+  FROM latest d
+),
+turns AS (
+  SELECT stock, CAST(year(trade_date) * 100 + month(trade_date) AS INTEGER) AS yearmon, volume / shares AS t
+  FROM with_shares WHERE shares IS NOT NULL AND shares <> 0
+)
+SELECT stock, yearmon, stddev_samp(t) AS turnvol, count(*) AS n_days FROM turns
+GROUP BY stock, yearmon HAVING count(*) >= 2
+"""
+
+ILLIQUIDITY_RANK_SQL = with_blocks(*_RET_BLOCKS) + """
+, ill AS (
+  SELECT stock, yearmon, avg(abs(ret) / amount) AS ill
+  FROM rets WHERE ret IS NOT NULL AND amount > 0 GROUP BY stock, yearmon
+)
+SELECT stock, yearmon, ill, percent_rank() OVER (PARTITION BY yearmon ORDER BY ill) AS ill_pct FROM ill
+"""
