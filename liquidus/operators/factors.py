@@ -1,7 +1,7 @@
 """The five monthly liquidity factors on the calendar panel.
 
 All factors come from one stock-month aggregate of the daily trade rows
-(map-side partial aggregation, one shuffle on (stock, yearmon)), joined to the
+(merged from stock-day partials, which are combined map-side), joined to the
 dense spine, and one window partitioned by stock and ordered by month:
 
 ============  ================================================================
@@ -46,20 +46,21 @@ def monthly_activity(trades: DataFrame) -> DataFrame:
     )
 
 
-def monthly_from_days(days: DataFrame) -> DataFrame:
-    """The :func:`monthly_activity` columns merged from stock-day partials.
+def merge_monthly(partials: DataFrame) -> DataFrame:
+    """The :func:`monthly_activity` columns from mergeable partials keyed by (stock, yearmon).
 
-    Squared deviations add up after moving each day's mean to the month's:
-    M2 = sum(M2_d + n_d (mean_d - mean)^2), then sd = sqrt(M2 / (n - 1)).
+    Each partial row carries n_rows, volume, amount, zero_rows and, for
+    volume and money, its mean and summed squared deviation (M2). Squared
+    deviations add up after moving each part's mean to the month's:
+    M2 = sum(M2_i + n_i (mean_i - mean)^2), then sd = sqrt(M2 / (n - 1)).
     """
-    d = days.withColumn("yearmon", yearmon_of(F.col("trade_date")))
     key = Window.partitionBy("stock", "yearmon")
     n_all = F.sum("n_rows").over(key)
-    d = d.select(
+    d = partials.select(
         "stock", "yearmon", "n_rows", "volume", "amount", "zero_rows",
         "mean_volume", "m2_volume", "mean_amount", "m2_amount",
-        (F.sum("volume").over(key) / n_all).alias("mu_v"),
-        (F.sum("amount").over(key) / n_all).alias("mu_a"),
+        (F.sum(F.col("n_rows") * F.col("mean_volume")).over(key) / n_all).alias("mu_v"),
+        (F.sum(F.col("n_rows") * F.col("mean_amount")).over(key) / n_all).alias("mu_a"),
     )
     m = d.groupBy("stock", "yearmon").agg(
         F.sum("n_rows").alias("n_rows"),
@@ -77,6 +78,11 @@ def monthly_from_days(days: DataFrame) -> DataFrame:
     )
 
 
+def monthly_from_days(days: DataFrame) -> DataFrame:
+    """The :func:`monthly_activity` columns merged from stock-day partials."""
+    return merge_monthly(days.withColumn("yearmon", yearmon_of(F.col("trade_date"))))
+
+
 def spine_with_activity(spine: DataFrame, monthly: DataFrame) -> DataFrame:
     """Left join of the stock-month aggregate onto the spine."""
     return spine.join(monthly, ["stock", "yearmon"], "left")
@@ -139,17 +145,6 @@ def volume_lags(spine: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def month_close(latest_days: DataFrame) -> DataFrame:
-    """Per (stock, yearmon): the price and volume summed, and the last day's closing price.
-
-    ``latest_days`` must hold one row per stock and day.
-    """
-    return latest_days.groupBy("stock", "yearmon").agg(
-        F.max_by("price", "trade_date").alias("close"),
-        F.sum("volume").alias("volume"),
-    )
-
-
 def dolvol_price_times_volume(spine: DataFrame, monthly: DataFrame, trades: DataFrame) -> DataFrame:
     """dolvol variant: ln(volume of month t-2 x that month's last close).
 

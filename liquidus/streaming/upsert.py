@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,32 +62,8 @@ def monthly_partials(trades: DataFrame) -> DataFrame:
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine partials per stock-month into the columns of the monthly aggregate.
-
-    Squared deviations add up after each part's mean is moved to the
-    overall mean: M2 = sum(M2_i + n_i (mean_i - mean)^2).
-    """
-    key = Window.partitionBy("stock", "yearmon")
-    n_all = F.sum("n_rows").over(key)
-    with_means = partials.select(
-        "*",
-        (F.sum(F.col("n_rows") * F.col("mean_amount")).over(key) / n_all).alias("mu_a"),
-        (F.sum(F.col("n_rows") * F.col("mean_volume")).over(key) / n_all).alias("mu_v"),
-    )
-    merged = with_means.groupBy("stock", "yearmon").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("volume").alias("volume"),
-        F.sum("amount").alias("amount"),
-        F.sum("zero_rows").alias("zero_rows"),
-        F.sum(F.col("m2_amount") + F.col("n_rows") * (F.col("mean_amount") - F.col("mu_a")) ** 2).alias("m2a"),
-        F.sum(F.col("m2_volume") + F.col("n_rows") * (F.col("mean_volume") - F.col("mu_v")) ** 2).alias("m2v"),
-    )
-    many = F.col("n_rows") >= 2
-    return merged.select(
-        "stock", "yearmon", "n_rows", "volume", "amount", "zero_rows",
-        F.when(many, F.sqrt(F.col("m2a") / (F.col("n_rows") - 1))).alias("sd_amount"),
-        F.when(many, F.sqrt(F.col("m2v") / (F.col("n_rows") - 1))).alias("sd_volume"),
-    )
+    """Combine partials per stock-month into the columns of the monthly aggregate."""
+    return factors.merge_monthly(partials)
 
 
 class PanelUpsert:
