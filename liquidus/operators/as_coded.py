@@ -20,7 +20,7 @@ own cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liquidus.functions import finite_or_zero, ln_ieee, ratio_ieee_zero_fill
@@ -31,18 +31,18 @@ def _by_stock():
     return Window.partitionBy("stock").orderBy("month_id")
 
 
-def attach_rows(cells: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+def attach_rows(cells: DataFrame, rows: DataFrame, keys: list[str], has_rows: Column) -> DataFrame:
     """``cells LEFT JOIN rows`` on ``keys``, written so a hot key never lands in one task.
 
     A stock-month can hold a large share of all daily rows. Skewed sides are
     split at run time for inner joins, not for the non-preserved side of an
-    outer join, so the matched rows come from an inner join and the cells
-    without rows from an anti join against the distinct keys of ``rows``
-    (a pre-aggregated, small side); the union equals the left outer join.
+    outer join. The cells already know from the monthly aggregate whether
+    they have rows (``has_rows``), so those take an inner join and the others
+    get NULL row columns; the union equals the left outer join, and the daily
+    rows are read once.
     """
-    matched = cells.join(rows, keys, "inner")
-    row_keys = rows.select(*keys).distinct()
-    missing = cells.join(row_keys, keys, "left_anti")
+    matched = cells.where(has_rows).join(rows, keys, "inner")
+    missing = cells.where(~has_rows)
     extra = [c for c in rows.columns if c not in keys]
     for c, dtype in rows.select(*extra).dtypes:
         missing = missing.withColumn(c, F.lit(None).cast(dtype))
@@ -69,16 +69,19 @@ def daily_log_amount(trades: DataFrame, axis: DataFrame) -> DataFrame:
     )
 
 
-def daily_log_amount_lag2(spine: DataFrame, trades: DataFrame, axis: DataFrame) -> DataFrame:
+def daily_log_amount_lag2(turn_cells: DataFrame, trades: DataFrame, axis: DataFrame) -> DataFrame:
     """Each spine cell joined to every daily log-amount row of axis month t-2.
 
-    A cell without such rows appears once with NULL path, row_no and dolvol.
-    The output grows with the trade rows, never with pairs of them.
+    ``turn_cells`` are the spine cells of :func:`turnover_cells`, whose
+    ``n_lag2`` tells which cells have rows two axis months back. A cell
+    without such rows appears once with NULL path, row_no and dolvol. The
+    output grows with the trade rows, never with pairs of them.
     """
     daily = daily_log_amount(trades, axis).select(
         "stock", F.col("month_id_2").alias("month_id"), "path", "row_no", "dolvol"
     )
-    return attach_rows(spine, daily, ["stock", "month_id"]).select(
+    cells = turn_cells.select("stock", "yearmon", "month_id", "n_lag2")
+    return attach_rows(cells, daily, ["stock", "month_id"], F.col("n_lag2") > 0).select(
         "stock", "yearmon", "month_id", "path", "row_no", "dolvol"
     )
 
@@ -157,7 +160,7 @@ def factor_table(turn_cells: DataFrame, trades: DataFrame, axis: DataFrame) -> D
     (infinities cancelling) is kept.
     """
     daily = trades_on_axis(trades, axis).select("stock", "month_id", "amount")
-    rows = attach_rows(turn_cells, daily, ["stock", "month_id"])
+    rows = attach_rows(turn_cells, daily, ["stock", "month_id"], F.col("n") > 0)
     amount = F.col("amount")
     dolvol = F.when(amount > 0, F.log(amount)).when(amount == 0, F.lit(float("-inf"))).otherwise(F.lit(0.0))
     small = F.col("n") < 2

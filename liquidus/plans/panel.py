@@ -151,7 +151,7 @@ def dolvol_daily_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
 def dolvol_daily_lag2_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each observed spine cell with every daily log-amount row of axis month t-2."""
     inp = Inputs(spark, base_dir)
-    return coded.daily_log_amount_lag2(inp.observed_spine, inp.trades, inp.observed_axis)
+    return coded.daily_log_amount_lag2(inp.coded_turn_cells, inp.trades, inp.observed_axis)
 
 
 def trailing_turnover_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
