@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 from datetime import datetime
 
 import pytest
@@ -108,3 +110,20 @@ def test_capital_changes_skip_two_rows_and_keep_zero(spark):
     assert clean[5]["shares"] is None
     bad = {r["row_no"]: r["reason"] for r in cleaning.quarantined_changes(cells).collect()}
     assert bad == {3: "bad_date", 4: "missing_code"}
+
+
+def test_ingest_query_fails_naming_folder_and_prefix(spark):
+    from liquidus.plans import ingest
+
+    folder = tempfile.mkdtemp(prefix="no-workbooks-")
+    # Made-up listing for the test: only files that the rules do not read.
+    _files(spark, ["readme.txt", "NewExport/LT_a.xlsx", "lt_b.xlsx"]).write.parquet(
+        os.path.join(folder, "workbook_files.parquet")
+    )
+    spark.createDataFrame(
+        [("NewExport/LT_a.xlsx", 0, "000001", "2020-01-02", "1", "1", "1", "1", datetime(2020, 2, 1))],
+        "path string, row_no long, stkcd string, trddt string, prccls string, tolstknum string, "
+        "tolstknva string, trdsta string, loaded_at timestamp_ntz",
+    ).write.parquet(os.path.join(folder, "trade_cells.parquet"))
+    with pytest.raises(NoWorkbooksFound, match=f"LT.*{folder}"):
+        ingest.ingest_trade_workbooks(spark, folder)
