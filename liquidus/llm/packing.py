@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from liquidus.llm.tables import stored
+from liquidus.llm.tables import stored, texts_of
 
 Filling = tuple[int, ...]
 _CACHED_WORDS = 300_000
@@ -73,7 +73,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int =
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return texts_of(documents).mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 def fillings(lengths: list[int], left: dict[int, int], room: int, most: int) -> list[Filling]:

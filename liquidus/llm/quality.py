@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liquidus.llm.linear import fit_logistic, sigmoid
+from liquidus.llm.tables import texts_of
 
 ABSTAIN, FINE, LOW = 0, 1, 2
 SHAPE_BUCKETS = 1 << 12
@@ -96,7 +97,7 @@ def describe(documents: DataFrame) -> DataFrame:
             found = pd.DataFrame(map(votes_and_shapes, batch["text"]), columns=["votes", "slots", "shares"])
             yield found.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", "votes", "slots", "shares"]]
 
-    return documents.select("doc_id", "text").mapInPandas(each, f"doc_id {id_type}, votes array<int>, slots array<int>, shares array<double>")
+    return texts_of(documents).mapInPandas(each, f"doc_id {id_type}, votes array<int>, slots array<int>, shares array<double>")
 
 
 def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:

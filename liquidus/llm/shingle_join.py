@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from liquidus.llm.components import connected_components
 from liquidus.llm.shingles import shingle_set
-from liquidus.llm.tables import stored
+from liquidus.llm.tables import stored, texts_of
 
 _FREQUENCY_BITS = 18
 _FILTER_BITS = 24
 _BLOCK = 400
+_SMALL_TILE = 16
 
 
 def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -45,7 +46,7 @@ def shingle_frequencies(documents: DataFrame, words: int) -> np.ndarray:
         slot = np.flatnonzero(seen)
         yield pd.DataFrame({"slot": slot, "n": seen[slot]})
 
-    counts = documents.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts_of(documents).select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(1 << _FREQUENCY_BITS, np.int64)
     out[counts["slot"].to_numpy(np.int64)] = counts["n"]
     return out
@@ -89,7 +90,7 @@ def _described(documents: DataFrame, words: int, percent: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum_a", "sum_b", "rare", "bitmap"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(
+    return texts_of(documents).mapInPandas(
         each, f"doc_id {id_type}, n_shingles long, sum_a long, sum_b long, rare array<long>, bitmap binary"
     )
 
@@ -153,7 +154,7 @@ def _links(pairs: DataFrame, documents: DataFrame, described: DataFrame, words:
     passing = stored(passing.select("a", "b").distinct(), "pairs")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     ends = passing.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = _where_possible(documents.select("doc_id", "text"), "doc_id", ends)
+    texts = _where_possible(texts_of(documents), "doc_id", ends)
     arrays = stored(texts.mapInPandas(sets, f"doc_id {id_type}, set binary"), "shingles")
     return stored(beside(arrays, ["set"], passing).where(linked("set_a", "set_b")).select("a", "b"), "links")
 
@@ -188,11 +189,16 @@ def _tile_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> Iterator[tup
 
 
 def _pairs_between_groups(tiles: DataFrame, described: DataFrame, roots: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Pairs (a, b) of tiles that still hold several groups, with sizes and bitmaps that allow a link."""
+    """Pairs (a, b) of tiles that still hold several groups, with sizes that allow a link, and in large tiles bitmaps.
+
+    With ``nearest``, the most similar document of another group for each one in a large tile.
+    """
     named = tiles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     named = stored(named, "named")
     mixed = named.groupBy("shingle").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rows = named.join(mixed.select("shingle", "size"), "shingle").join(described.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+    rows = stored(named.join(mixed.select("shingle", "size"), "shingle"), "mixed")
+    few = rows.where(f"size <= {_SMALL_TILE}")
+    rows = rows.where(f"size > {_SMALL_TILE}").join(described.select("doc_id", "bitmap"), "doc_id")
     # A large tile is cut into blocks; each two of them, and each with itself, meet in one place.
     blocks = F.ceil(F.col("size") / _BLOCK)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -216,7 +222,12 @@ def _pairs_between_groups(tiles: DataFrame, described: DataFrame, roots: DataFra
     pairs = rows.mapInPandas(compare, f"a {id_type}, b {id_type}, bound double")
     if nearest:
         return pairs.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b"))
-    return pairs.select("a", "b").distinct()
+    # Most tiles hold a few documents with one common passage; their pairs are few, and the same in many tiles.
+    ends = [few.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "root", "n_shingles"))) for end in ("a", "b")]
+    apart = "doc_id_a < doc_id_b and root_a != root_b"
+    near = f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)"
+    beside = ends[0].join(ends[1], "shingle").where(f"{apart} and {near}")
+    return pairs.select("a", "b").union(beside.select("doc_id_a", "doc_id_b")).distinct()
 
 
 def _and_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
@@ -241,7 +252,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     # From here on, one document stands for its copies.
     single = full.join(first.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-    each = single.select("doc_id", F.explode("rare").alias("shingle"))
+    each = single.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b")
     leaders = stored(shared.select("shingle", F.col("a").alias("leader")), "leaders")
     tiles = stored(each.join(leaders, "shingle"), "tiles")
@@ -249,7 +260,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     to_leader = tiles.where("doc_id != leader").groupBy("doc_id", "leader").count()
     to_leader = to_leader.groupBy(F.col("doc_id").alias("b")).agg(F.max_by("leader", F.struct("count", "leader")).alias("a"))
     links = copies.union(_links(to_leader.select("a", "b"), documents, described, words, percent))
-    tiles = tiles.select("shingle", "doc_id")
+    tiles = tiles.select("shingle", "doc_id", "n_shingles")
     for nearest in (True, False):
         pairs = _pairs_between_groups(tiles, described, connected_components(links), percent, nearest)
         links = links.union(_links(pairs.select("a", "b"), documents, described, words, percent))

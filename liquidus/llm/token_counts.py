@@ -17,6 +17,8 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from liquidus.llm.tables import texts_of
+
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 _CACHED_WORDS = 400_000
@@ -98,4 +100,4 @@ def count_tokens(documents: DataFrame, vocabulary: list[tuple[str, float]]) -> D
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [counter.count(x) for x in batch["text"]]})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(count, f"doc_id {id_type}, n_tokens long")
+    return texts_of(documents).mapInPandas(count, f"doc_id {id_type}, n_tokens long")

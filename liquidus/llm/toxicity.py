@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liquidus.llm.linear import fit_logistic, sigmoid
+from liquidus.llm.tables import texts_of
 
 SIZES = (3, 4, 5)
 BUCKET_BITS = 20  # the model weighs 4 MB
@@ -107,7 +108,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, sample_per_class: i
         labels.where(F.col("toxic") == kind).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class)
         for kind in (0, 1)
     ]
-    return documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic")
+    return texts_of(documents).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic")
 
 
 def toxicity_scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
@@ -126,4 +127,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Repeated rows are scored each; other columns are ignored.
     """
-    return documents.select("doc_id", toxicity_scorer(documents.sparkSession, model)("text").alias("score"))
+    return texts_of(documents).select("doc_id", toxicity_scorer(documents.sparkSession, model)("text").alias("score"))
