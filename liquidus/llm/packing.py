@@ -12,6 +12,7 @@ among the pieces of their length.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import combinations
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 from liquidus.llm.tables import stored, texts_of
 
 Filling = tuple[int, ...]
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 800_000
 
 
 class WordTokenizer:
@@ -45,7 +46,7 @@ class WordTokenizer:
                 seen.clear()
                 new = list(set(words))
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                seen[word] = np.array(found.ids, "<u4").tobytes()
+                seen[word] = array("I", found.ids).tobytes()
         return b"".join([seen[w] for w in words])
 
 

@@ -21,7 +21,7 @@ from liquidus.llm.tables import texts_of
 
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
