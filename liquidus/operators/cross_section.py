@@ -45,7 +45,8 @@ def factor_pairs(factors: tuple[str, ...] = FACTORS) -> list[tuple[str, str]]:
 def pairwise_correlations(panel: DataFrame) -> DataFrame:
     """Per month and factor pair: rows with both values and their Pearson correlation.
 
-    NULL when fewer than three rows or either side is constant.
+    Every month has all pairs; the correlation is NULL when fewer than three
+    rows hold both values or either side is constant.
     """
     pairs = F.array(*[
         F.struct(F.lit(a).alias("factor_a"), F.lit(b).alias("factor_b"),
@@ -53,9 +54,10 @@ def pairwise_correlations(panel: DataFrame) -> DataFrame:
         for a, b in factor_pairs()
     ])
     p = panel.select("yearmon", F.explode(pairs).alias("p")).select("yearmon", "p.*")
-    p = p.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    p = p.select("yearmon", "factor_a", "factor_b", F.when(both, F.col("a")).alias("a"), F.when(both, F.col("b")).alias("b"))
     g = p.groupBy("yearmon", "factor_a", "factor_b").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("a").alias("n"),
         *_pearson_parts("a", "b"),
     )
     return g.select("yearmon", "factor_a", "factor_b", "n", _pearson("a", "b").alias("corr"))

@@ -38,31 +38,3 @@ def duplicate_stock_days(trades: DataFrame) -> DataFrame:
         "stock", "trade_date", "n_rows", "n_files", "n_versions",
         (F.col("n_versions") > 1).alias("conflicting"),
     )
-
-
-def day_partials(trades: DataFrame) -> DataFrame:
-    """One row per (stock, trade_date) holding everything later steps need from the daily rows.
-
-    Row count, sums and zero-volume rows over all copies; mean and summed
-    squared deviation of volume and money (mergeable into monthly
-    deviations); and the row kept by :func:`latest_trade_per_day`. Both the
-    stock-month aggregate and the de-duplicated days derive from this one
-    shuffle, so a plan that needs both scans the trade rows once.
-    """
-    n = F.count(F.lit(1))
-    return trades.groupBy("stock", "trade_date").agg(
-        n.alias("n_rows"),
-        F.sum("volume").alias("volume"),
-        F.sum("amount").alias("amount"),
-        F.count_if(F.col("volume") == 0).alias("zero_rows"),
-        F.avg("volume").alias("mean_volume"),
-        (F.var_pop("volume") * n).alias("m2_volume"),
-        F.avg("amount").alias("mean_amount"),
-        (F.var_pop("amount") * n).alias("m2_amount"),
-        F.max_by(F.struct(*_KEPT), F.struct("loaded_at", "path", "row_no")).alias("latest"),
-    )
-
-
-def latest_from_partials(days: DataFrame) -> DataFrame:
-    """The de-duplicated days of :func:`latest_trade_per_day`, from :func:`day_partials`."""
-    return days.select("stock", "trade_date", *[F.col(f"latest.{c}").alias(c) for c in _KEPT])

@@ -1,8 +1,7 @@
 """The five monthly liquidity factors on the calendar panel.
 
-All factors come from one stock-month aggregate of the daily trade rows
-(merged from stock-day partials, which are combined map-side), joined to the
-dense spine, and one window partitioned by stock and ordered by month:
+All factors come from one stock-month aggregate of the daily trade rows,
+joined to the dense spine, and one window partitioned by stock and ordered by month:
 
 ============  ================================================================
 dolvol        ln of the money traded in month t-2; NULL without rows or when
@@ -23,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liquidus.functions import ln_positive, ratio_or_null, yearmon_of
+from liquidus.functions import ln_positive, ratio_or_null
 from liquidus.operators.shares import carry_shares_forward, monthly_known_shares
 
 FACTORS = ("dolvol", "turn", "zero", "std_dolvol", "std_turn")
@@ -78,11 +77,6 @@ def merge_monthly(partials: DataFrame) -> DataFrame:
     )
 
 
-def monthly_from_days(days: DataFrame) -> DataFrame:
-    """The :func:`monthly_activity` columns merged from stock-day partials."""
-    return merge_monthly(days.withColumn("yearmon", yearmon_of(F.col("trade_date"))))
-
-
 def spine_with_activity(spine: DataFrame, monthly: DataFrame) -> DataFrame:
     """Left join of the stock-month aggregate onto the spine."""
     return spine.join(monthly, ["stock", "yearmon"], "left")

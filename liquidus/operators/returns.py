@@ -141,10 +141,11 @@ def beta_idiovol(daily: DataFrame, market: DataFrame) -> DataFrame:
 
     Each stock-month is reduced to the sufficient statistics of a simple
     regression (count, sums, sums of squares and cross products, and the
-    range of the market return); a 12-month range window adds them up and
-    the slope and residual variance follow in closed form. Nothing larger
-    than a stock-month row crosses the shuffle, and the per-day market table
-    (one row per trading day) is broadcast.
+    range of the market return). These count towards their own month and the
+    eleven after it, so months without trading get a row too when the year
+    before them has enough days. Slope and residual variance follow in closed
+    form. Nothing larger than a stock-month row crosses the shuffle, and the
+    per-day market table (one row per trading day) is broadcast.
     """
     x, y = F.col("mkt_ret"), F.col("ret")
     d = daily.where(y.isNotNull()).select("stock", "trade_date", "yearmon", "ret").join(
@@ -156,12 +157,11 @@ def beta_idiovol(daily: DataFrame, market: DataFrame) -> DataFrame:
         F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), F.sum(y * y).alias("syy"),
         F.min(x).alias("xmin"), F.max(x).alias("xmax"),
     ).withColumn("mi", month_index(F.col("yearmon")))
-    w = Window.partitionBy("stock").orderBy("mi").rangeBetween(-(BETA_MONTHS - 1), 0)
-    roll = m.select(
-        "stock", "yearmon",
-        *[F.sum(c).over(w).alias(c) for c in ("n", "sx", "sy", "sxx", "sxy", "syy")],
-        F.min("xmin").over(w).alias("xmin"),
-        F.max("xmax").over(w).alias("xmax"),
+    reached = F.explode(F.sequence(F.col("mi"), F.col("mi") + (BETA_MONTHS - 1)))
+    roll = m.withColumn("t", reached).groupBy("stock", yearmon_from_index(F.col("t")).alias("yearmon")).agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "sxy", "syy")],
+        F.min("xmin").alias("xmin"),
+        F.max("xmax").alias("xmax"),
     )
     n = F.col("n").cast("double")
     sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n

@@ -111,16 +111,20 @@ FROM long GROUP BY yearmon, factor
 """
 
 FACTOR_CORRELATIONS_SQL = with_blocks(*PANEL, _LONG) + """
-, pairs AS (
+, names AS (
+  SELECT * FROM (VALUES ('dolvol', 'turn'), ('dolvol', 'zero'), ('dolvol', 'std_dolvol'),
+    ('dolvol', 'std_turn'), ('turn', 'zero'), ('turn', 'std_dolvol'), ('turn', 'std_turn'),
+    ('zero', 'std_dolvol'), ('zero', 'std_turn'), ('std_dolvol', 'std_turn')) v(factor_a, factor_b)
+),
+pairs AS (
   SELECT a.yearmon, a.factor AS factor_a, b.factor AS factor_b, a.value AS x, b.value AS y
   FROM long a JOIN long b ON a.stock = b.stock AND a.yearmon = b.yearmon
-  WHERE (a.factor, b.factor) IN (('dolvol', 'turn'), ('dolvol', 'zero'), ('dolvol', 'std_dolvol'),
-    ('dolvol', 'std_turn'), ('turn', 'zero'), ('turn', 'std_dolvol'), ('turn', 'std_turn'),
-    ('zero', 'std_dolvol'), ('zero', 'std_turn'), ('std_dolvol', 'std_turn'))
 )
-SELECT yearmon, factor_a, factor_b, count(*) AS n,
-  CASE WHEN count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS corr
-FROM pairs GROUP BY yearmon, factor_a, factor_b
+SELECT m.yearmon, n.factor_a, n.factor_b, count(p.x) AS n,
+  CASE WHEN count(p.x) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS corr
+FROM (SELECT DISTINCT yearmon FROM factor_panel) m CROSS JOIN names n
+LEFT JOIN pairs p ON p.yearmon = m.yearmon AND p.factor_a = n.factor_a AND p.factor_b = n.factor_b
+GROUP BY m.yearmon, n.factor_a, n.factor_b
 """
 
 RANK_SCALED_FACTORS_SQL = with_blocks(*PANEL, _LONG) + """

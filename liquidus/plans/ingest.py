@@ -27,13 +27,16 @@ def ingest_trade_workbooks(spark: SparkSession, base_dir: str, snapshot_path: st
 
     Fails with an error naming the folder and prefix when no workbook
     matches the file rules. Without ``snapshot_path`` the snapshot goes to a
-    fresh folder under the session's checkpoint folder. Reading the written
-    snapshot back also cuts the lineage for whatever runs on it next.
+    fresh folder under the session's checkpoint folder. Rejected rows are
+    written beside it, with their reason, to the same path ending in
+    ``_quarantine``. Reading the written snapshot back also cuts the lineage
+    for whatever runs on it next.
     """
     inp = Inputs(spark, base_dir)
     require_workbooks(inp.discovered, base_dir)
     target = snapshot_path or scratch_path(spark, "trade_snapshot")
     write_trade_snapshot(inp.trades, target)
+    cleaning.quarantined_trades(inp.classified).write.parquet(f"{target.rstrip('/')}_quarantine")
     return read_trade_snapshot(spark, target)
 
 

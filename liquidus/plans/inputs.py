@@ -2,23 +2,20 @@
 
 ``Inputs`` reads the raw tables from ``base_dir`` and exposes the cleaned
 rows, the stock-month aggregate, the axes and the spines as lazily built
-DataFrames, so every query composes the same operators. The stock-day
-partial aggregate is checkpointed to the session's checkpoint folder when
-first used: it is small next to the cell rows, and both the monthly figures
-and the de-duplicated days (and the axis bounds) read it instead of
-scanning and cleaning the cells again.
+DataFrames, so every query composes the same operators. The stock-month
+aggregate is written to the session's checkpoint folder when first used: it has
+a row per stock and month, however many daily rows and copies there are.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from liquidus.operators import calendar, cleaning, cross_section, dedup, factors, industry, returns, shares
 from liquidus.operators import as_coded as coded
-from liquidus.session import ensure_checkpoint_dir
+from liquidus.session import scratch_path
 from liquidus.sources import tables
 from liquidus.sources.discovery import discover_workbooks
 
@@ -72,22 +69,17 @@ class Inputs:
     def changes(self) -> DataFrame:
         return cleaning.clean_capital_changes(self.capchg_cells)
 
-    @cached_property
-    def day_partials(self) -> DataFrame:
-        """Stock-day partials, checkpointed: every later step reads them, never the cells again."""
-        ensure_checkpoint_dir(self.spark)
-        staged = dedup.day_partials(self.trades).persist(StorageLevel.MEMORY_AND_DISK)
-        cut = staged.checkpoint()
-        staged.unpersist()
-        return cut
-
     @cached_property
     def latest_days(self) -> DataFrame:
-        return dedup.latest_from_partials(self.day_partials)
+        return dedup.latest_trade_per_day(self.trades)
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return factors.monthly_from_days(self.day_partials)
+        """Stock-month figures, written once: the axis bounds and every lag read them, not the cells again."""
+        path = scratch_path(self.spark, "stock_months")
+        months = factors.monthly_activity(self.trades)
+        months.write.parquet(path)
+        return self.spark.read.schema(months.schema).parquet(path)
 
     # axes and spines
     @cached_property

@@ -168,7 +168,7 @@ d AS (
   SELECT r.stock, (r.yearmon // 100) * 12 + r.yearmon % 100 - 1 AS mi, r.ret AS y, m.mkt_ret AS x
   FROM rets r JOIN mkt m ON m.trade_date = r.trade_date WHERE r.ret IS NOT NULL
 ),
-months AS (SELECT DISTINCT stock, mi FROM d),
+months AS (SELECT DISTINCT stock, mi + k AS mi FROM d, range(12) r(k)),
 w AS (
   SELECT t.stock, t.mi, count(*) AS n, regr_slope(d.y, d.x) AS beta, regr_intercept(d.y, d.x) AS alpha,
     min(d.x) AS xmin, max(d.x) AS xmax

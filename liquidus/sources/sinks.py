@@ -27,11 +27,11 @@ def write_trade_snapshot(trades: DataFrame, path: str, mode: str = "errorifexist
     """Write cleaned trade rows as Parquet partitioned by year.
 
     Rows are clustered by year before the write so each task writes to few
-    partition folders.
+    partition folders; Spark cuts a large year into several tasks.
     """
     (
         trades.select(*TRADE_COLUMNS)
-        .repartition("year")
+        .hint("rebalance", "year")
         .sortWithinPartitions("stock", "trade_date")
         .write.mode(mode)
         .partitionBy("year")

@@ -46,7 +46,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
     Returns False when the batch was skipped as already committed.
     """
     spark = df.sparkSession
-    if batch_id in committed_batches(spark, root):
+    if not commits(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
         return False
     attempt = uuid.uuid4().hex
     writer(df, os.path.join(root, "data", f"batch_id={batch_id}", f"attempt={attempt}"))
@@ -63,4 +63,4 @@ def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
         data = spark.read.schema(schema + ", batch_id long, attempt string").parquet(os.path.join(root, "data"))
     except AnalysisException:
         return spark.createDataFrame([], schema + ", batch_id long")
-    return data.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return data.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")

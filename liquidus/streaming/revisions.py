@@ -6,8 +6,8 @@ row number if that file has several). A row whose price, volume or money
 differs from its predecessor's is a revision.
 
 The streaming form is a custom stateful operator: rows are grouped by
-(stock, trade_date), and the state of a key is the values of the latest
-file's last row. A micro-batch only touches the keys it carries, and within
+(stock, trade_date), and the state of a key is the values of the last rows of
+its two latest files. A micro-batch only touches the keys it carries, and within
 a key only the rows of the files landing in that batch. The batch form
 computes the same alerts from a whole table with one aggregate and one
 window over files per key.
@@ -38,27 +38,32 @@ ALERT_SCHEMA = (
     "path string, row_no long, stock string, trade_date date, volume double, amount double, "
     "prev_volume double, prev_amount double"
 )
-STATE_SCHEMA = "path string, price double, volume double, amount double"
+# The latest file with its last row's values, and those of the file before it.
+STATE_SCHEMA = (
+    "path string, price double, volume double, amount double, "
+    "prev_price double, prev_volume double, prev_amount double"
+)
 
 
 def _alerts_for_key(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True)
     rows = rows.sort_values(["loaded_at", "path", "row_no"], kind="stable")
-    prev = state.get if state.exists else None
+    path, last, before = None, None, None
+    if state.exists:
+        path, *values = state.get
+        last, before = tuple(values[:3]), None if pd.isna(values[3]) else tuple(values[3:])
     found = []
-    for _, file_rows in rows.groupby(["loaded_at", "path"], sort=True):
-        if prev is not None:
-            _, p_price, p_volume, p_amount = prev
-            changed = (
-                (file_rows["price"] != p_price) | (file_rows["volume"] != p_volume)
-                | (file_rows["amount"] != p_amount)
-            )
-            hit = file_rows[changed]
+    for (_, new_path), file_rows in rows.groupby(["loaded_at", "path"], sort=True):
+        if new_path != path:  # else the rest of a file that is split over micro-batches
+            path, before = new_path, last
+        if before is not None:
+            price, volume, amount = before
+            hit = file_rows[(file_rows["price"] != price) | (file_rows["volume"] != volume) | (file_rows["amount"] != amount)]
             if len(hit):
-                found.append(hit.assign(prev_volume=p_volume, prev_amount=p_amount))
-        last = file_rows.iloc[-1]
-        prev = (last["path"], float(last["price"]), float(last["volume"]), float(last["amount"]))
-    state.update(prev)
+                found.append(hit.assign(prev_volume=volume, prev_amount=amount))
+        end = file_rows.iloc[-1]
+        last = (float(end["price"]), float(end["volume"]), float(end["amount"]))
+    state.update((path, *last, *(before or [float("nan")] * 3)))
     if found:
         yield pd.concat(found, ignore_index=True)[list(ALERT_COLUMNS)]
 
@@ -71,10 +76,10 @@ def revision_stream(valid: DataFrame) -> DataFrame:
     )
 
 
-def start_revision_alerts(cells: DataFrame, files: DataFrame, out_dir: str, checkpoint_dir: str,
+def start_revision_alerts(cells: DataFrame, out_dir: str, checkpoint_dir: str,
                           available_now: bool = True) -> StreamingQuery:
     """Append revision alerts of landing files to ``out_dir/revision_alerts``."""
-    valid = cleaning.valid_trades(classified_stream(cells, files))
+    valid = cleaning.valid_trades(classified_stream(cells))
     writer = (
         revision_stream(valid).writeStream.format("parquet").outputMode("append")
         .option("path", os.path.join(out_dir, "revision_alerts"))

@@ -2,8 +2,8 @@
 
 Decoded cell rows of each newly landed workbook arrive as Parquet files in a
 landing folder. ``readStream`` picks up new files; the rows are cleaned by the
-same rules as the batch ingest (file rules through a stream-static semi join
-with the folder listing, label rows dropped, bad rows quarantined).
+same rules as the batch ingest (file rules tested on each row's path, label
+rows dropped, bad rows quarantined).
 
 Lateness
     A valid row is *late* when its file landed after the deadline of its
@@ -12,10 +12,10 @@ Lateness
     micro-batch boundaries are.
 
 State
-    Aggregations carry a watermark on the trade month (or day) with a delay
-    longer than any on-time arrival can be (the month's length plus the 60
-    days, plus a day), so Spark evicts finished months without ever dropping
-    an on-time row, given that a file never holds trades after its landing.
+    Aggregations carry a watermark on the trade month (or day), or the landing
+    day if that is earlier, with a delay longer than any on-time arrival can be
+    (the month's length plus the 60 days, plus a day). So Spark evicts finished
+    months without ever dropping an on-time row, whatever dates a file holds.
 
 Exactly once
     Row outputs use the file sink, whose commit log makes each micro-batch
@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from liquidus.operators import cleaning
+from liquidus.sources.discovery import is_read_path
 from liquidus.streaming import commits
 
 LATE_AFTER_DAYS = 60
@@ -74,19 +75,27 @@ def deadline(trade_date: Column) -> Column:
     return F.to_timestamp_ntz(F.date_format(F.date_add(first_next, LATE_AFTER_DAYS), "yyyy-MM-dd"))
 
 
-def classified_stream(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Cleaning classification of streamed cells of read workbooks (see :mod:`cleaning`)."""
-    return cleaning.classify_trade_cells(cleaning.cells_of_read_files(cells, files))
+def classified_stream(cells: DataFrame) -> DataFrame:
+    """Cleaning classification of streamed cells of read workbooks (see :mod:`cleaning`).
+
+    The file rules are tested on each row's own path, so workbooks that are
+    exported while the job runs are read like those there at its start.
+    """
+    return cleaning.classify_trade_cells(cells.where(is_read_path(F.col("path"))))
 
 
-def valid_stream(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Valid trade rows of the stream with ``late`` and the event-time columns."""
-    v = cleaning.valid_trades(classified_stream(cells, files))
+def valid_stream(cells: DataFrame) -> DataFrame:
+    """Valid trade rows of the stream with ``late`` and the event-time columns.
+
+    Event time is never later than the landing: a row dated in the future
+    would otherwise move the watermark past rows that are still on time.
+    """
+    v = cleaning.valid_trades(classified_stream(cells))
     return v.select(
         "*",
         (F.col("loaded_at") > deadline(F.col("trade_date"))).alias("late"),
-        F.to_timestamp(F.trunc("trade_date", "month")).alias("month_ts"),
-        F.to_timestamp(F.col("trade_date")).alias("day_ts"),
+        F.to_timestamp(F.least(F.trunc("trade_date", "month"), F.to_date("loaded_at"))).alias("month_ts"),
+        F.to_timestamp(F.least("trade_date", F.to_date("loaded_at"))).alias("day_ts"),
     )
 
 
@@ -96,10 +105,10 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def start_ingest(cells: DataFrame, files: DataFrame, out_dir: str, checkpoint_dir: str,
+def start_ingest(cells: DataFrame, out_dir: str, checkpoint_dir: str,
                  available_now: bool = True) -> list[StreamingQuery]:
     """Append cleaned rows to ``out_dir/trades`` (partitioned by year) and bad rows to ``out_dir/quarantine``."""
-    classified = classified_stream(cells, files)
+    classified = classified_stream(cells)
     trades = cleaning.valid_trades(classified).select(*STREAM_TRADE_COLUMNS, "year")
     bad = cleaning.quarantined_trades(classified)
     q1 = _run(
@@ -141,10 +150,13 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: str)
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def start_monthly_activity(cells: DataFrame, files: DataFrame, out_dir: str, checkpoint_dir: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Running per stock-month totals of on-time rows, into ``out_dir/monthly_activity``."""
-    on_time = valid_stream(cells, files).where(~F.col("late"))
+def start_monthly_activity(cells: DataFrame, out_dir: str, checkpoint_dir: str,
+                           available_now: bool = True) -> list[StreamingQuery]:
+    """Running per stock-month totals of on-time rows, into ``out_dir/monthly_activity``.
+
+    The late rows left out are counted per file into ``out_dir/late_rows``.
+    """
+    on_time = valid_stream(cells).where(~F.col("late"))
     agg = (
         on_time.withWatermark("month_ts", WATERMARK_DELAY)
         .groupBy("stock", "yearmon", "month_ts")
@@ -154,25 +166,30 @@ def start_monthly_activity(cells: DataFrame, files: DataFrame, out_dir: str, che
             F.sum("amount").alias("amount"),
             F.count_if(F.col("volume") == 0).alias("zero_rows"),
         )
-        .drop("month_ts")
     )
-    return _run(
+    totals = _run(
         agg.writeStream.outputMode("update")
         .foreachBatch(changelog_writer(os.path.join(out_dir, "monthly_activity")))
         .option("checkpointLocation", os.path.join(checkpoint_dir, "monthly_activity")),
         available_now,
     )
+    return [totals, start_late_rows(cells, out_dir, checkpoint_dir, available_now)]
 
 
-MONTHLY_ACTIVITY_SCHEMA = "stock string, yearmon int, n_rows bigint, volume double, amount double, zero_rows bigint"
+MONTHLY_ACTIVITY_SCHEMA = (
+    "stock string, yearmon int, month_ts timestamp, n_rows bigint, volume double, amount double, zero_rows bigint"
+)
 
 
 def read_monthly_activity(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_changelog(spark, os.path.join(out_dir, "monthly_activity"), ["stock", "yearmon"],
-                          MONTHLY_ACTIVITY_SCHEMA)
+    """Totals per stock and month, over the event times that its rows were counted under."""
+    parts = read_changelog(spark, os.path.join(out_dir, "monthly_activity"), ["stock", "yearmon", "month_ts"],
+                           MONTHLY_ACTIVITY_SCHEMA)
+    sums = [F.sum(c).alias(c) for c in ("n_rows", "volume", "amount", "zero_rows")]
+    return parts.groupBy("stock", "yearmon").agg(*sums)
 
 
-def start_daily_stock_totals(cells: DataFrame, files: DataFrame, out_dir: str, checkpoint_dir: str,
+def start_daily_stock_totals(cells: DataFrame, out_dir: str, checkpoint_dir: str,
                              available_now: bool = True) -> StreamingQuery:
     """Running totals of on-time rows per daily event-time window and stock.
 
@@ -180,16 +197,16 @@ def start_daily_stock_totals(cells: DataFrame, files: DataFrame, out_dir: str, c
     row per (day, stock); the per-day market totals are a batch aggregate
     over those.
     """
-    on_time = valid_stream(cells, files).where(~F.col("late"))
+    on_time = valid_stream(cells).where(~F.col("late"))
     agg = (
         on_time.withWatermark("day_ts", WATERMARK_DELAY)
-        .groupBy(F.window("day_ts", "1 day").alias("w"), "stock")
+        .groupBy(F.window("day_ts", "1 day").alias("w"), "trade_date", "stock")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum("volume").alias("volume"),
             F.sum("amount").alias("amount"),
         )
-        .select(F.to_date(F.col("w.start")).alias("trade_date"), "stock", "n_rows", "volume", "amount")
+        .select(F.col("w.start").alias("day_ts"), "trade_date", "stock", "n_rows", "volume", "amount")
     )
     return _run(
         agg.writeStream.outputMode("update")
@@ -202,51 +219,44 @@ def start_daily_stock_totals(cells: DataFrame, files: DataFrame, out_dir: str, c
 def read_daily_market_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per trading day: on-time rows, distinct stocks, and summed volume and money."""
     per_stock = read_changelog(
-        spark, os.path.join(out_dir, "daily_stock_totals"), ["trade_date", "stock"],
-        "trade_date date, stock string, n_rows bigint, volume double, amount double",
+        spark, os.path.join(out_dir, "daily_stock_totals"), ["day_ts", "trade_date", "stock"],
+        "day_ts timestamp, trade_date date, stock string, n_rows bigint, volume double, amount double",
     )
     return per_stock.groupBy("trade_date").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_stocks"),
+        F.count_distinct("stock").alias("n_stocks"),
         F.sum("volume").alias("volume"),
         F.sum("amount").alias("amount"),
     )
 
 
-def start_late_rows(cells: DataFrame, files: DataFrame, out_dir: str, checkpoint_dir: str,
+def start_late_rows(cells: DataFrame, out_dir: str, checkpoint_dir: str,
                     available_now: bool = True) -> StreamingQuery:
-    """Running count of late rows per landed file, into ``out_dir/late_rows``.
+    """Count of late rows per landed file, into ``out_dir/late_rows``.
 
-    Also the count of rows the activity aggregates leave out.
+    Each micro-batch writes its own counts once, so no state is kept.
     """
-    late = valid_stream(cells, files).where(F.col("late"))
-    agg = late.groupBy("path", "loaded_at").agg(
-        F.count(F.lit(1)).alias("n_late"),
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("path", "loaded_at").agg(
+            F.count(F.lit(1)).alias("n_late"),
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+        )
+        commits.write_batch(counts, os.path.join(out_dir, "late_rows"), batch_id)
+
+    late = valid_stream(cells).where(F.col("late"))
     return _run(
-        agg.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(os.path.join(out_dir, "late_rows")))
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "late_rows")),
+        late.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(checkpoint_dir, "late_rows")),
         available_now,
     )
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    r = read_changelog(
-        spark, os.path.join(out_dir, "late_rows"), ["path", "loaded_at"],
+    """path, n_late, first_date, last_date and loaded_at of every file with late rows."""
+    parts = commits.read_committed(
+        spark, os.path.join(out_dir, "late_rows"),
         "path string, loaded_at timestamp_ntz, n_late bigint, first_date date, last_date date",
     )
-    return r.select("path", "n_late", "first_date", "last_date", "loaded_at")
-
-
-def late_rows_batch(valid: DataFrame) -> DataFrame:
-    """The same late-row report over a batch of valid rows that carry ``loaded_at``."""
-    late = valid.where(F.col("loaded_at") > deadline(F.col("trade_date")))
-    return late.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_late"),
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
-        F.max("loaded_at").alias("loaded_at"),
-    )
+    return parts.groupBy("path", "loaded_at").agg(
+        F.sum("n_late").alias("n_late"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    ).select("path", "n_late", "first_date", "last_date", "loaded_at")

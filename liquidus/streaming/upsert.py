@@ -133,10 +133,10 @@ def _bounds(partials: DataFrame, changes: DataFrame) -> tuple[int, int] | None:
     return int(row["lo"]), int(row["hi"])
 
 
-def start_panel_upsert(cells: DataFrame, files: DataFrame, out_dir: str, checkpoint_dir: str,
+def start_panel_upsert(cells: DataFrame, out_dir: str, checkpoint_dir: str,
                        available_now: bool = True, changes: DataFrame | None = None) -> StreamingQuery:
     """Merge landing trade rows into the panel table under ``out_dir/upsert``."""
-    valid = cleaning.valid_trades(classified_stream(cells, files)).select(
+    valid = cleaning.valid_trades(classified_stream(cells)).select(
         "stock", "trade_date", "volume", "amount", "yearmon"
     )
     writer = valid.writeStream.foreachBatch(PanelUpsert(changes, os.path.join(out_dir, "upsert"))).option(
