@@ -1,8 +1,8 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-Each feature is the presence of a hashed character n-gram, scaled by its naive
-Bayes log-count ratio between toxic and other labelled texts. A logistic
-regression on the scaled features gives the weights. Texts of any length are
+Each feature says how common a hashed character n-gram is in the text, scaled by
+its naive Bayes log-count ratio between toxic and other labelled texts. A
+logistic regression on the scaled features gives the weights. Texts of any length are
 scored whole, in one pass without a shuffle.
 """
 
@@ -31,9 +31,8 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str | None) -> float:
-        found = ngram_buckets(text)
-        found = np.unique(found[self.weights[found] != 0])
-        return float(sigmoid(self.bias + self.weights[found].sum(dtype=np.float64)))
+        found, strength = strengths(text, self.weights != 0)
+        return float(sigmoid(self.bias + self.weights[found] @ strength))
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:
@@ -50,7 +49,18 @@ def ngram_buckets(text: str | None) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint32)
 
 
-def train(labelled: DataFrame, sample_per_class: int = 2500, n_features: int = 4000, l2: float = 1e-3) -> ToxicityModel:
+def strengths(text: str | None, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text's distinct buckets among the ``used`` ones, each with a strength from 0 to 1.
+
+    It rises with the n-gram's count and falls with the text's length, as any
+    n-gram turns up by chance in a long text.
+    """
+    found = ngram_buckets(text)
+    found, times = np.unique(found[used[found]], return_counts=True)
+    return found, times / (times + max(len(text or ""), 200) / 2000)
+
+
+def train(labelled: DataFrame, sample_per_class: int = 2500, n_features: int = 4000, l2: float = 1e-4) -> ToxicityModel:
     """Fit the classifier to rows of (text, toxic).
 
     At most ``sample_per_class`` rows of either class should be given (see
@@ -83,17 +93,20 @@ def train(labelled: DataFrame, sample_per_class: int = 2500, n_features: int = 4
 
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [ngram_buckets(text) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "found": [np.unique(x[ratios[x] != 0]) for x in found]})
+            found = pd.DataFrame([strengths(text, ratios != 0) for text in batch["text"]], columns=["found", "strength"])
+            yield found.assign(toxic=batch["toxic"].to_numpy())
 
-    sample = rows.mapInPandas(chosen, "toxic int, found array<long>").toPandas()
+    sample = rows.mapInPandas(chosen, "found array<long>, strength array<double>, toxic int").toPandas()
     if sample.empty:
         return ToxicityModel(ratios * 0, 0.0)
     row = np.repeat(np.arange(len(sample)), sample["found"].map(len))
     bucket = np.concatenate([np.asarray(x, np.int64) for x in sample["found"]])
+    value = ratios[bucket] * np.concatenate([np.asarray(x, float) for x in sample["strength"]])
     used, col = np.unique(bucket, return_inverse=True)
     target = sample["toxic"].to_numpy(float)
-    coef, bias = fit_logistic(row, col, ratios[bucket].astype(float), target, np.ones(len(target)), len(used), l2)
+    # Half-way (on a log scale) to giving both classes the same weight, since toxic texts are rare.
+    weight = np.where(target == 1, (max(clean, 1) / max(toxic, 1)) ** 0.5, 1.0)
+    coef, bias = fit_logistic(row, col, value, target, weight, len(used), l2, 400)
     weights = np.zeros_like(ratios)
     weights[used] = coef * ratios[used]
     return ToxicityModel(weights, bias)
