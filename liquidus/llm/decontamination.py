@@ -8,6 +8,8 @@ a row are extended to whole common runs, and runs of a full window count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,29 +53,34 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, span: int = 13) ->
     without words or id are left out, and repeated rows don't repeat passages.
     """
     items = benchmark.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
-    items = stored(items.distinct(), "items")
-    shortest = min(span, items.agg(F.min(F.size("words"))).first()[0] or span)
-    k = min(5, shortest)
-    window = shortest - k + 1
+    items = stored(items.distinct().withColumn("needed", F.least(F.size("words"), F.lit(span))), "items")
+    # Items of fewer words than the span need shorter fingerprints; each such size, if any, has its own.
+    sizes = sorted(r["needed"] for r in items.select("needed").distinct().collect()) or [span]
+    grams = {n: min(5, n) for n in sizes}
 
     prints = documents.select("doc_id", words_of(F.col("text")).alias("words"))
-    prints = prints.select("doc_id", F.size("words").cast("long").alias("n_words"), F.expr(_grams("words", k)).alias("grams"))
-    prints = stored(prints.select("doc_id", "n_words", F.expr(_winnowed("grams", window)).alias("prints")), "fingerprints")
+    prints = prints.select("doc_id", F.size("words").cast("long").alias("n_words"), *[F.expr(_grams("words", k)).alias(f"grams{n}") for n, k in grams.items()])
+    prints = stored(prints.select("doc_id", "n_words", *[F.expr(_winnowed(f"grams{n}", n - k + 1)).alias(f"prints{n}") for n, k in grams.items()]), "fingerprints")
+
+    passages = [_passages(documents, prints.select("doc_id", F.explode(f"prints{n}").alias("print")), items.where(F.col("needed") == n), n, k) for n, k in grams.items()]
+    return prints.select("doc_id", "n_words"), reduce(DataFrame.union, passages).distinct()
+
 
-    item_grams = items.select("item_id", F.least(F.size("words"), F.lit(span)).alias("needed"), F.expr(_grams("words", k)).alias("grams"))
-    item_prints = item_grams.select(F.explode(F.expr(_winnowed("grams", window))).alias("print")).distinct()
-    suspects = prints.select("doc_id", F.explode("prints").alias("print")).join(_small(item_prints), "print", "left_semi")
-    suspects = stored(suspects.select("doc_id").distinct(), "suspects")
+def _passages(documents: DataFrame, prints: DataFrame, items: DataFrame, needed: int, k: int) -> DataFrame:
+    """doc_id, item_id, start and length of common runs of at least ``needed`` words, found by k-grams."""
+    item_grams = items.select("item_id", F.expr(_grams("words", k)).alias("grams"))
+    item_prints = item_grams.select(F.explode(F.expr(_winnowed("grams", needed - k + 1))).alias("print")).distinct()
+    suspects = stored(prints.join(_small(item_prints), "print", "left_semi").select("doc_id").distinct(), "suspects")
 
     again = documents.select("doc_id", "text").join(suspects, "doc_id", "left_semi").distinct()
     again = again.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", F.posexplode(F.expr(_grams("words", k))).alias("at", "gram"))
-    known = item_grams.select("item_id", "needed", F.posexplode("grams").alias("item_at", "gram"))
-    hits = again.join(_small(known), "gram").withColumn("shift", F.col("at") - F.col("item_at"))
+    hits = again.join(_small(item_grams.select("item_id", F.posexplode("grams").alias("item_at", "gram"))), "gram")
     # On one alignment of document and item, neighbouring hits form a common run.
-    aligned = Window.partitionBy("doc_id", "item_id", "shift", "needed").orderBy("at")
-    runs = hits.withColumn("run", F.col("at") - F.row_number().over(aligned)).groupBy("doc_id", "item_id", "shift", "needed", "run")
-    runs = runs.agg(F.min("at").alias("start"), (F.count("*") + (k - 1)).alias("length")).where("length >= needed")
-    return prints.select("doc_id", "n_words"), runs.select("doc_id", "item_id", "start", "length").distinct()
+    hits = hits.withColumn("shift", F.col("at") - F.col("item_at"))
+    aligned = Window.partitionBy("doc_id", "item_id", "shift").orderBy("at")
+    runs = hits.withColumn("run", F.col("at") - F.row_number().over(aligned)).groupBy("doc_id", "item_id", "shift", "run")
+    runs = runs.agg(F.min("at").alias("start"), (F.count("*") + (k - 1)).alias("length")).where(F.col("length") >= needed)
+    return runs.select("doc_id", "item_id", "start", "length")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, span: int = 13, percent: int = 5) -> DataFrame:

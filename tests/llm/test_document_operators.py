@@ -79,7 +79,7 @@ def test_preferences_share_the_common_start(spark):
 def test_passages_equal_brute_force(spark):
     rng = random.Random(4)
     words = lambda n: [rng.choice("abcdefghijklmnop") * rng.randint(1, 2) for _ in range(n)]
-    items = [words(n) for n in (30, 20, 14, 6)] + [["z"] * 15]
+    items = [words(n) for n in (30, 20, 14, 6)] + [["z"] * 15, ["aa"], ["b", "cc"]]
     texts = [words(60) for _ in range(12)] + [["z"] * 40, items[3], []]
     for k, text in enumerate(texts[:10]):
         item = items[k % 5]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+from array import array
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from liquidus.llm import quality, token_counts, toxicity
+from liquidus.llm import packing, quality, token_counts, toxicity
 
 ODD_TEXTS = [None, "", " ", "\n\t", "a", "ÿ 日本語 😀", "x" * 50_000, "word " * 20_000]
 
@@ -65,3 +67,21 @@ def test_token_counts_equal_the_library(spark):
 def test_read_vocabulary():
     vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert len(vocabulary) == 32_000 and vocabulary[0][0] == "<unk>"
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_cached_words_give_the_tokenizer_s_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    cached, library = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    # Made-up texts with capitals, marks and special tokens that a careless cache would get wrong.
+    texts = ["It'S. a.. B., C, 1. ., . ,", "É. E\u0301. x\u0301. \u0130. \u03a3. ß,", "<|ENDOFTEXT|> <|endoftext|> <|endoftext|>.", "a\tB.\r\nC  D.\u3000e 'll", ""]
+    for text in texts * 2:
+        assert cached.ids(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def test_toxicity_strength_falls_with_length_and_rises_with_count():
+    used = toxicity.ngram_buckets("blorg")[:1]
+    mask = [False] * (1 << toxicity.BUCKET_BITS)
+    mask[used[0]] = True
+    strength = [toxicity.strengths(text, np.array(mask))[1].sum() for text in ("blorg", "blorg blorg", "blorg" + " " * 9000, None)]
+    assert strength[1] > strength[0] > strength[2] > strength[3] == 0
