@@ -30,8 +30,20 @@ Filling = tuple[int, ...]
 _CACHED_WORDS = 800_000
 
 
+def _stem(word: str) -> str:
+    """A word of letters alone, with ASCII ones in lower case and no full stop or comma behind; other words as they are."""
+    stem = word[:-1] if word[-1:] in (".", ",") else word
+    if not stem.lower().isalpha():
+        return word
+    return stem.lower() if stem.isascii() else stem
+
+
 class WordTokenizer:
-    """Token ids as little-endian 32-bit bytes, for tokenizers that never join text across blanks and line ends."""
+    """Token ids as little-endian 32-bit bytes.
+
+    For tokenizers that ignore case and never join text across blanks and line
+    ends, nor a letter with a full stop or comma.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
@@ -45,8 +57,15 @@ class WordTokenizer:
             if len(seen) + len(new) > _CACHED_WORDS:
                 seen.clear()
                 new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                seen[word] = array("I", found.ids).tobytes()
+            stems = [_stem(w) for w in new]
+            unknown = list({s for s in (*stems, ".", ",", "") if s not in seen})
+            for stem, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+                seen[stem] = array("I", found.ids).tobytes()
+            for word, stem in zip(new, stems):
+                if len(word) != len(stem):
+                    seen[word] = seen[stem] + seen[word[-1]]
+                elif word != stem:
+                    seen[word] = seen[stem]
         return b"".join([seen[w] for w in words])
 
 
