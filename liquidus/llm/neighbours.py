@@ -142,7 +142,7 @@ def nearest(
     valid = stored(valid_vectors(rows, key, vector).select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector")), "vectors")
     asked = stored(queries.select(F.col(key).alias("id")).join(valid, "id"), "queries")
     total = valid.count()
-    sample = valid.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()["vector"]
+    sample = valid.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow().to_pandas()["vector"]
     # More parts than this would leave too few sampled vectors in each to learn from.
     parts = min(max(1, total // rows_per_part), sample_rows // 32)
     model = spark.sparkContext.broadcast(learn_partitions(np.stack(sample), parts) if total else PartitionModel(np.zeros((0, 1)), np.zeros(1), 1))

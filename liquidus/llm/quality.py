@@ -139,7 +139,7 @@ def train(described: DataFrame, sample_rows: int = 20_000) -> QualityModel:
         return QualityModel(np.zeros(SHAPE_BUCKETS), 0.0)
     low = label_model(np.stack(seen["votes"]), seen["count"].to_numpy(float))
     posterior = {tuple(v): p for v, p in zip(seen["votes"], low)}
-    sample = described.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toPandas()
+    sample = described.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toArrow().to_pandas()
     row = np.repeat(np.arange(len(sample)), sample["slots"].map(len))
     col = np.concatenate([np.asarray(x, np.int64) for x in sample["slots"]])
     value = np.concatenate([np.asarray(x, float) for x in sample["shares"]])

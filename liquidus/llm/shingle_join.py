@@ -46,7 +46,7 @@ def shingle_frequencies(documents: DataFrame, words: int) -> np.ndarray:
         slot = np.flatnonzero(seen)
         yield pd.DataFrame({"slot": slot, "n": seen[slot]})
 
-    counts = texts_of(documents).select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts_of(documents).select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     out = np.zeros(1 << _FREQUENCY_BITS, np.int64)
     out[counts["slot"].to_numpy(np.int64)] = counts["n"]
     return out
@@ -100,7 +100,7 @@ def _possible(values: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     name = values.columns[0]
     slot = F.pmod(F.xxhash64(name), F.lit(1 << _FILTER_BITS))
     words = values.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-    words = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
+    words = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow().to_pandas()
     table = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"]
     shared = values.sparkSession.sparkContext.broadcast(table)

@@ -96,7 +96,7 @@ def train(labelled: DataFrame, sample_per_class: int = 2500, n_features: int = 4
             found = pd.DataFrame([strengths(text, ratios != 0) for text in batch["text"]], columns=["found", "strength"])
             yield found.assign(toxic=batch["toxic"].to_numpy())
 
-    sample = rows.mapInPandas(chosen, "found array<long>, strength array<double>, toxic int").toPandas()
+    sample = rows.mapInPandas(chosen, "found array<long>, strength array<double>, toxic int").toArrow().to_pandas()
     if sample.empty:
         return ToxicityModel(ratios * 0, 0.0)
     row = np.repeat(np.arange(len(sample)), sample["found"].map(len))
