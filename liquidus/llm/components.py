@@ -14,14 +14,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each turn takes the smallest root among a node's neighbours and then that
     root's own root, so the number of turns grows with the logarithm of a
     chain's length. Only aggregates and joins are used; nothing is collected.
+    ``links`` is read in every turn, so give a stored table.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
+    links = links.where("a != b")
+    both = links.select("a", "b").union(links.select("b", "a"))
     roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("root")), "roots")
-    while True:
-        nearby = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
-        lower = roots.join(nearby, roots["node"] == nearby["a"]).select("node", F.col("root").alias("was"), F.least("root", "near").alias("root"))
+    changed = not roots.isEmpty()
+    while changed:
+        nearby = both.join(roots, both["b"] == roots["node"]).select(F.col("a").alias("node"), "root", F.lit(None).cast(roots.schema["root"].dataType).alias("was"))
+        lower = nearby.union(roots.select("node", "root", F.col("root").alias("was"))).groupBy("node").agg(F.min("root").alias("root"), F.min("was").alias("was"))
         above = roots.select(F.col("node").alias("root"), F.col("root").alias("top"))
-        turn = stored(lower.join(above, "root", "left").select("node", "was", F.least("root", F.coalesce("top", "root")).alias("root")), "roots")
+        turn = stored(lower.join(above, "root", "left").select("node", "was", F.least("root", "top").alias("root")), "roots")
         roots = turn.select("node", "root")
-        if turn.where("root != was").isEmpty():
-            return roots
+        changed = not turn.where("root != was").isEmpty()
+    return roots

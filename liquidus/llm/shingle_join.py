@@ -119,7 +119,10 @@ def _where_possible(rows: DataFrame, column: str, values: DataFrame) -> DataFram
 
 
 def _links(pairs: DataFrame, documents: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose similarity reaches ``percent``, decided on the whole shingle sets."""
+    """root_a and root_b of the pairs (a, b) whose similarity reaches ``percent``, decided on the whole shingle sets.
+
+    The pairs' sizes must allow that similarity.
+    """
 
     @F.pandas_udf("boolean")
     def may_link(n_a: pd.Series, bits_a: pd.Series, n_b: pd.Series, bits_b: pd.Series) -> pd.Series:
@@ -147,20 +150,17 @@ def _links(pairs: DataFrame, documents: DataFrame, described: DataFrame, words:
             pairs = pairs.join(rows.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns)), end)
         return pairs
 
-    sized = beside(described, ["n_shingles"], pairs).where(
-        f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)"
-    )
-    passing = beside(described, ["bitmap"], sized).where(may_link("n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b"))
-    passing = stored(passing.select("a", "b").distinct(), "pairs")
+    passing = beside(described, ["n_shingles", "bitmap"], pairs).where(may_link("n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b"))
+    passing = stored(passing.select(*pairs.columns).distinct(), "pairs")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     ends = passing.select(F.explode(F.array("a", "b")).alias("doc_id"))
     texts = _where_possible(texts_of(documents), "doc_id", ends)
     arrays = stored(texts.mapInPandas(sets, f"doc_id {id_type}, set binary"), "shingles")
-    return stored(beside(arrays, ["set"], passing).where(linked("set_a", "set_b")).select("a", "b"), "links")
+    return stored(beside(arrays, ["set"], passing).where(linked("set_a", "set_b")).select("root_a", "root_b"), "links")
 
 
 def _tile_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> Iterator[tuple]:
-    """(a, b, bound) for documents of a tile that may link two groups; with ``nearest`` only the best for each a.
+    """(a, b, root_a, root_b, bound) for documents of a tile that may link two groups; with ``nearest`` only the best for each a.
 
     Rows come by block; two different blocks are compared with each other only.
     """
@@ -179,24 +179,38 @@ def _tile_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> Iterator[tup
             common = most_common(bits[i], n[i], np.stack([bits[j] for j in some]), n[some])
             for j, c in zip(some, common):
                 if similar(c, n[i], n[j], percent):
-                    found = ids[i], ids[j], float(c / (n[i] + n[j] - c))
+                    found = ids[i], ids[j], root[i], root[j], float(c / (n[i] + n[j] - c))
                     if not nearest:
                         yield found
-                    elif best is None or found[2] > best[2]:
+                    elif best is None or found[-1] > best[-1]:
                         best = found
         if best:
             yield best
 
 
-def _pairs_between_groups(tiles: DataFrame, described: DataFrame, roots: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Pairs (a, b) of tiles that still hold several groups, with sizes that allow a link, and in large tiles bitmaps.
+def _regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the roots that their roots have in ``groups`` (node, root)."""
+    groups = groups.select(F.col("node").alias("root"), F.col("root").alias("above"))
+    return rows.join(groups, "root", "left").withColumn("root", F.coalesce("above", "root")).drop("above")
+
+
+def _mixed(tiles: DataFrame) -> DataFrame:
+    """The tiles (shingle, doc_id, n_shingles, root) that still hold several groups, with their size."""
+    tiles = stored(tiles, "tiles")
+    mixed = tiles.groupBy("shingle").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return stored(tiles.join(mixed.select("shingle", "size"), "shingle"), "mixed")
+
+
+def _near(size_a: str, size_b: str, percent: int) -> str:
+    """SQL for sizes that allow a similarity of ``percent``."""
+    return f"100 * least({size_a}, {size_b}) >= {percent} * greatest({size_a}, {size_b})"
+
+
+def _pairs_between_groups(rows: DataFrame, described: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs (a, b, root_a, root_b) of mixed tiles with sizes that allow a link, and in large tiles bitmaps.
 
     With ``nearest``, the most similar document of another group for each one in a large tile.
     """
-    named = tiles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    named = stored(named, "named")
-    mixed = named.groupBy("shingle").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rows = stored(named.join(mixed.select("shingle", "size"), "shingle"), "mixed")
     few = rows.where(f"size <= {_SMALL_TILE}")
     rows = rows.where(f"size > {_SMALL_TILE}").join(described.select("doc_id", "bitmap"), "doc_id")
     # A large tile is cut into blocks; each two of them, and each with itself, meet in one place.
@@ -215,19 +229,18 @@ def _pairs_between_groups(tiles: DataFrame, described: DataFrame, roots: DataFra
             last = len(edges) - 1 if batch is None else len(edges) - 2  # the last place may go on in the next batch
             found = [x for i, k in zip(edges[:last], edges[1:]) if k - i > 1 for x in _tile_pairs(whole.iloc[i:k], percent, nearest)]
             rest = whole.iloc[edges[last] :]
-            yield pd.DataFrame(found, columns=["a", "b", "bound"])
+            yield pd.DataFrame(found, columns=["a", "b", "root_a", "root_b", "bound"])
 
     id_type = described.schema["doc_id"].dataType.simpleString()
     rows = rows.select("place", "doc_id", "root", "n_shingles", "block", "bitmap").repartition("place").sortWithinPartitions("place")
-    pairs = rows.mapInPandas(compare, f"a {id_type}, b {id_type}, bound double")
+    pairs = rows.mapInPandas(compare, f"a {id_type}, b {id_type}, root_a {id_type}, root_b {id_type}, bound double")
     if nearest:
-        return pairs.groupBy("a").agg(F.max_by("b", F.struct("bound", "b")).alias("b"))
+        best = pairs.groupBy("a").agg(F.max(F.struct("bound", "b", "root_a", "root_b")).alias("best"))
+        return best.select("a", "best.b", "best.root_a", "best.root_b")
     # Most tiles hold a few documents with one common passage; their pairs are few, and the same in many tiles.
     ends = [few.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "root", "n_shingles"))) for end in ("a", "b")]
-    apart = "doc_id_a < doc_id_b and root_a != root_b"
-    near = f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)"
-    beside = ends[0].join(ends[1], "shingle").where(f"{apart} and {near}")
-    return pairs.select("a", "b").union(beside.select("doc_id_a", "doc_id_b")).distinct()
+    beside = ends[0].join(ends[1], "shingle").where("doc_id_a < doc_id_b and root_a != root_b").where(_near("n_shingles_a", "n_shingles_b", percent))
+    return pairs.drop("bound").union(beside.select("doc_id_a", "doc_id_b", "root_a", "root_b")).distinct()
 
 
 def _and_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
@@ -253,17 +266,21 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     # From here on, one document stands for its copies.
     single = full.join(first.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
     each = single.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b")
-    leaders = stored(shared.select("shingle", F.col("a").alias("leader")), "leaders")
+    shared = each.groupBy("shingle").agg(F.min(F.struct("doc_id", "n_shingles")).alias("leader"), F.max("doc_id").alias("last"))
+    leaders = stored(shared.where("leader.doc_id != last").select("shingle", "leader"), "leaders")
     tiles = stored(each.join(leaders, "shingle"), "tiles")
 
-    to_leader = tiles.where("doc_id != leader").groupBy("doc_id", "leader").count()
+    to_leader = tiles.where("doc_id != leader.doc_id").where(_near("n_shingles", "leader.n_shingles", percent))
+    to_leader = to_leader.groupBy("doc_id", F.col("leader.doc_id").alias("leader")).count()
     to_leader = to_leader.groupBy(F.col("doc_id").alias("b")).agg(F.max_by("leader", F.struct("count", "leader")).alias("a"))
-    links = copies.union(_links(to_leader.select("a", "b"), documents, described, words, percent))
-    tiles = tiles.select("shingle", "doc_id", "n_shingles")
+    to_leader = to_leader.select("a", "b", F.col("a").alias("root_a"), F.col("b").alias("root_b"))
+    groups = connected_components(copies.union(_links(to_leader, documents, described, words, percent)))
+    out = _regrouped(described.select("doc_id", "n_shingles", F.col("doc_id").alias("root")), groups)
+    tiles = tiles.select("shingle", "doc_id", "n_shingles", F.col("doc_id").alias("root"))
     for nearest in (True, False):
-        pairs = _pairs_between_groups(tiles, described, connected_components(links), percent, nearest)
-        links = links.union(_links(pairs.select("a", "b"), documents, described, words, percent))
-    roots = connected_components(links)
-    out = described.select("doc_id", "n_shingles").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+        # Later links join whole groups, so only the groups' roots are linked.
+        tiles = _mixed(_regrouped(tiles.drop("size"), groups))
+        links = _links(_pairs_between_groups(tiles, described, percent, nearest), documents, described, words, percent)
+        groups = connected_components(links.toDF("a", "b"))
+        out = _regrouped(out, groups)
+    return out.select("doc_id", "n_shingles", F.col("root").alias("component_id"))
