@@ -260,7 +260,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     described = stored(_described(documents, words, percent), "described")
     full = described.where("n_shingles > 0")
     alike = ["n_shingles", "sum_a", "sum_b"]
-    first = full.groupBy(alike).agg(F.min("doc_id").alias("a"))
+    # Stored, so that Spark can split the join for a text with very many copies.
+    first = stored(full.groupBy(alike).agg(F.min("doc_id").alias("a")), "first")
     copies = stored(full.join(first, alike).where("a != doc_id").select("a", F.col("doc_id").alias("b")), "copies")
 
     # From here on, one document stands for its copies.

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from liquidus.llm import decontamination, hilbert, neighbours, packing, preferences, shingle_join, url_filter
+from liquidus.llm import components, decontamination, hilbert, neighbours, packing, preferences, shingle_join, url_filter
 
 
 def test_packing_is_gapless_and_least_where_that_is_known(spark):
@@ -101,6 +101,14 @@ def test_passages_equal_brute_force(spark):
     assert decontamination.contamination(documents, benchmark.where("false")).where("contaminated").isEmpty()
 
 
+def test_components_of_a_chain_a_star_and_a_loop(spark):
+    chain = [(i, i + 1) for i in range(1, 20)]
+    links = spark.createDataFrame([*chain, *((40, i) for i in range(30, 40)), (50, 50), (3, 2)], "a long, b long")
+    found = {r["node"]: r["root"] for r in components.connected_components(links).collect()}
+    assert found == {i: 1 for i in range(1, 21)} | {i: 30 for i in range(30, 41)}
+    assert components.connected_components(links.where("false")).isEmpty()
+
+
 @pytest.mark.parametrize("percent", [60, 80])
 def test_groups_equal_brute_force(spark, percent):
     rng = random.Random(percent)
