@@ -50,9 +50,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document under a 32,000-piece vocabulary."""
-    vocabulary = token_counts.read_vocabulary(_tokenizer("piece_bpe_32k.model"))
-    return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary)
+    """Tokens of every document under a BPE vocabulary of 32,000 pieces."""
+    with open(_tokenizer("piece_bpe_32k.model"), "rb") as file:
+        return token_counts.count_tokens(read_table(spark, folder, "documents"), file.read())
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

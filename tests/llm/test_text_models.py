@@ -8,9 +8,10 @@ from array import array
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from liquidus.llm import packing, quality, token_counts, toxicity
+from liquidus.llm import packing, quality, queries, token_counts, toxicity
 
 ODD_TEXTS = [None, "", " ", "\n\t", "a", "ÿ 日本語 😀", "x" * 50_000, "word " * 20_000]
 
@@ -69,6 +70,18 @@ def test_read_vocabulary():
     assert len(vocabulary) == 32_000 and vocabulary[0][0] == "<unk>"
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_document_tokens_are_those_of_the_model_file(spark, tmp_path):
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(6)
+    # Made-up texts; the later ones mix blanks, marks and characters outside the vocabulary.
+    texts = ["The report is a common word.", "a ", " a", "  a   b  ", "a\u2581b \u2581", "<s> </s> <unk> <0x41>", *ODD_TEXTS]
+    texts += ["".join(rng.choice(["report", "ing", " ", "  ", "\n", "\u2581", "é", "語", ".", "7", "\0"]) for _ in range(30)) for _ in range(200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    counts = {r["doc_id"]: r["n_tokens"] for r in queries.document_tokens(spark, str(tmp_path)).collect()}
+    assert [counts[i] for i in range(len(texts))] == [len(library.encode(t or "")) for t in texts]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_cached_words_give_the_tokenizer_s_own_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
