@@ -10,6 +10,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liquidus.llm import decontamination, packing, quality, shingle_join, toxicity
 from liquidus.llm.tables import read_table, stored
@@ -20,15 +21,27 @@ LEAST_QUALITY = 0.3
 MOST_TOXICITY = 0.5
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids; rows that share an id go or stay together."""
-    return docs.join(stored(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a number for each row, and the texts with that number as doc_id.
+
+    Ids can be missing or repeated, so each row is judged under its number. The
+    numbers are written with the rows, as a second reading could number them anew.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    return rows, rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered ``rows`` without those whose number is a rejected doc_id."""
+    rejected = stored(rejected.select(F.col("doc_id").alias("_row")), "rejected")
+    return rows.join(rejected, "_row", "left_anti").drop("_row")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the weakly supervised quality classifier rejects, empty ones included."""
-    described = stored(quality.describe(docs), "described")
-    return _without(docs, quality.score_quality(described, quality.train(described)).where(f"score < {LEAST_QUALITY}"))
+    rows, texts = _numbered(docs)
+    described = stored(quality.describe(texts), "described")
+    return _without(rows, quality.score_quality(described, quality.train(described)).where(f"score < {LEAST_QUALITY}"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +52,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, shingle_join.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep one document of each group of near duplicates: the one with the smallest id, if any has one."""
+    rows, texts = _numbered(docs)
+    groups = stored(shingle_join.near_duplicates(texts).select("doc_id", "component_id"), "groups")
+    # A group's other members name it, so only those and the rows they name need their ids.
+    others = groups.where("doc_id != component_id")
+    members = others.union(others.select("component_id", "component_id").distinct())
+    members = stored(members.join(rows.select(F.col("_row").alias("doc_id"), F.col("doc_id").alias("id")), "doc_id"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "doc_id")).alias("first"))
+    return _without(rows, members.join(first.select(F.col("first.doc_id").alias("doc_id")), "doc_id", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the folder's benchmark."""
-    return _without(docs, decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    rows, texts = _numbered(docs)
+    return _without(rows, decontamination.contamination(texts, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
