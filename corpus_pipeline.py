@@ -45,9 +45,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the toxicity classifier, trained on the folder's labels, rejects."""
+    """Drop documents that the toxicity classifier, trained on the folder's labels, rejects.
+
+    All stay where the labels of these documents don't tell toxic texts from
+    others: the classifier would then give every text the same verdict.
+    """
     sample = toxicity.training_sample(docs, read_table(spark, sf_dir, "labels"))
-    score = toxicity.toxicity_scorer(spark, toxicity.train(sample))
+    if sample.select("toxic").distinct().count() < 2:
+        return docs
+    model = toxicity.train(sample)
+    if not model.weights.any():
+        return docs
+    score = toxicity.toxicity_scorer(spark, model)
     return docs.where(score("text") < MOST_TOXICITY)
 
 

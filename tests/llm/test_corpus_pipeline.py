@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, source string"
@@ -36,3 +38,10 @@ def test_rows_without_an_id_are_judged_too(spark, tmp_path):
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([(None, passage, "copied"), (1, passage, "copied"), (1, prose(1), "own"), (None, prose(2), "own")], SCHEMA)
     assert kept(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))) == sorted([(1, "own"), (None, "own")], key=str)
+
+
+@pytest.mark.parametrize("labels", [[], [(99, 1), (98, 0)], [(1, None)], [(i, 1) for i in range(9)], [(1, 0), (2, 1)]])
+def test_all_documents_stay_where_labels_teach_nothing(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(i, prose(i), "fine") for i in range(20)], SCHEMA)
+    assert kept(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))) == sorted([(i, "fine") for i in range(20)], key=str)
