@@ -68,17 +68,18 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, span: int = 13) ->
 
 def _passages(documents: DataFrame, prints: DataFrame, items: DataFrame, needed: int, k: int) -> DataFrame:
     """doc_id, item_id, start and length of common runs of at least ``needed`` words, found by k-grams."""
-    item_grams = items.select("item_id", F.expr(_grams("words", k)).alias("grams"))
+    item_grams = items.select("item_id", F.xxhash64("words").alias("item_text"), F.expr(_grams("words", k)).alias("grams"))
     item_prints = item_grams.select(F.explode(F.expr(_winnowed("grams", needed - k + 1))).alias("print")).distinct()
     suspects = stored(prints.join(_small(item_prints), "print", "left_semi").select("doc_id").distinct(), "suspects")
 
     again = documents.select("doc_id", "text").join(suspects, "doc_id", "left_semi").distinct()
-    again = again.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", F.posexplode(F.expr(_grams("words", k))).alias("at", "gram"))
-    hits = again.join(_small(item_grams.select("item_id", F.posexplode("grams").alias("item_at", "gram"))), "gram")
-    # On one alignment of document and item, neighbouring hits form a common run.
+    again = again.select("doc_id", F.xxhash64("text").alias("doc_text"), words_of(F.col("text")).alias("words")).select("doc_id", "doc_text", F.posexplode(F.expr(_grams("words", k))).alias("at", "gram"))
+    hits = again.join(_small(item_grams.select("item_id", "item_text", F.posexplode("grams").alias("item_at", "gram"))), "gram")
+    # On one alignment of document and item, neighbouring hits form a common run. An id can stand for several texts.
     hits = hits.withColumn("shift", F.col("at") - F.col("item_at"))
-    aligned = Window.partitionBy("doc_id", "item_id", "shift").orderBy("at")
-    runs = hits.withColumn("run", F.col("at") - F.row_number().over(aligned)).groupBy("doc_id", "item_id", "shift", "run")
+    alignment = ["doc_id", "doc_text", "item_id", "item_text", "shift"]
+    aligned = Window.partitionBy(*alignment).orderBy("at")
+    runs = hits.withColumn("run", F.col("at") - F.row_number().over(aligned)).groupBy(*alignment, "run")
     runs = runs.agg(F.min("at").alias("start"), (F.count("*") + (k - 1)).alias("length")).where(F.col("length") >= needed)
     return runs.select("doc_id", "item_id", "start", "length")
 

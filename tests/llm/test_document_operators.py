@@ -101,6 +101,15 @@ def test_passages_equal_brute_force(spark):
     assert decontamination.contamination(documents, benchmark.where("false")).where("contaminated").isEmpty()
 
 
+def test_passages_of_ids_with_several_texts(spark):
+    words = [f"w{i}" for i in range(30)]
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (1, " ".join([*words[:-1], "other"]))], "item_id long, text string")
+    text = " ".join(["own", *words[5:25], "own"])
+    documents = spark.createDataFrame([(1, text), (1, text + " more"), (2, text)], "doc_id long, text string")
+    found = decontamination.contamination(documents, benchmark).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["item_ids"]) for r in found) == [(1, 22, 20, ["1"]), (1, 23, 20, ["1"]), (2, 22, 20, ["1"])]
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(i, i + 1) for i in range(1, 20)]
     links = spark.createDataFrame([*chain, *((40, i) for i in range(30, 40)), (50, 50), (3, 2)], "a long, b long")
