@@ -19,7 +19,7 @@ Capital changes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liquidus.functions import (
@@ -91,21 +91,19 @@ def classify_trade_cells(cells: DataFrame) -> DataFrame:
 
 def valid_trades(classified: DataFrame) -> DataFrame:
     """Typed trade rows with month keys, plus ``loaded_at`` and ``blank_measure``."""
-    d = F.col("trade_date")
     return (
         classified.where(~F.col("is_label") & F.col("reason").isNull())
-        .select(
-            "stock", "trade_date", "price", "volume", "amount", "trdsta", "path", "row_no",
-            F.year(d).alias("year"),
-            F.month(d).alias("month"),
-            F.date_format(d, "yyyyMMdd").alias("date_key"),
-            yearmon_of(d).alias("yearmon"),
-            "loaded_at",
-            "blank_measure",
-        )
+        .withColumns(trade_keys())
+        .select(*TRADE_COLUMNS, "loaded_at", "blank_measure")
     )
 
 
+def trade_keys() -> dict[str, Column]:
+    """The year, month and day keys of a row's trade date."""
+    d = F.col("trade_date")
+    return {"year": F.year(d), "month": F.month(d), "date_key": F.date_format(d, "yyyyMMdd"), "yearmon": yearmon_of(d)}
+
+
 def quarantined_trades(classified: DataFrame) -> DataFrame:
     """Rejected non-label rows: path, row_no, reason and the raw code and date cells."""
     return classified.where(~F.col("is_label") & F.col("reason").isNotNull()).select(

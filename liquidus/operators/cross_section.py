@@ -88,29 +88,34 @@ def _pearson(a: str, b: str, min_n: int = 3):
 
 
 def _average_rank(value: str, part: list[str]):
-    """Average rank (ties share the mean of their positions) among non-null values."""
-    asc = Window.partitionBy(*part).orderBy(F.col(value).asc_nulls_first())
-    desc = Window.partitionBy(*part).orderBy(F.col(value).desc_nulls_last())
-    whole = Window.partitionBy(*part)
-    n = F.count(value).over(whole)
-    nulls = F.count(F.lit(1)).over(whole) - n
-    low = F.rank().over(asc) - nulls
-    high = n - F.rank().over(desc) + 1
-    return F.when(F.col(value).isNotNull(), (low + high) / 2.0), n
+    """Average rank (ties share the mean of their positions) among non-null values, and their number.
+
+    All three counts read one sort order: the rank is a tie's first position
+    and the running count, which includes ties, its last.
+    """
+    order = Window.partitionBy(*part).orderBy(F.col(value).asc_nulls_last())
+    n = F.count(value).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    first, last = F.rank().over(order), F.count(value).over(order)
+    return F.when(F.col(value).isNotNull(), (first + last) / 2.0), n
+
+
+def scaled_by_rank(panel: DataFrame, columns: tuple[str, ...], ids: tuple[str, ...] = ("stock", "yearmon")) -> DataFrame:
+    """``ids`` and each column mapped to [-1, 1] by its average rank within the month (NULL stays NULL).
+
+    The columns are ranked in long form, so one window serves all of them and
+    its tasks hold one column of one month. ``ids`` must be unique.
+    """
+    wide = panel.select(*ids, *[F.col(c).cast("double").alias(c) for c in columns])
+    long = wide.unpivot(list(ids), list(columns), "column", "value")
+    r, n = _average_rank("value", ["yearmon", "column"])
+    ranked = long.select(*ids, "column", r.alias("r"), n.alias("n"))
+    scaled = F.when(F.col("n") == 1, F.col("r") - 1).otherwise(2.0 * (F.col("r") - 1) / (F.col("n") - 1) - 1)
+    return ranked.groupBy(*ids).agg(*[F.max(F.when(F.col("column") == c, scaled)).alias(c) for c in columns])
 
 
 def rank_scaled(panel: DataFrame, factors: tuple[str, ...] = FACTORS) -> DataFrame:
-    """Each factor mapped to [-1, 1] by its average rank within the month (NULL stays NULL)."""
-    cols = []
-    for f in factors:
-        r, n = _average_rank(f, ["yearmon"])
-        cols.append(
-            F.when(F.col(f).isNull(), F.lit(None).cast("double"))
-            .when(n == 1, F.lit(0.0))
-            .otherwise(2.0 * (r - 1) / (n - 1) - 1)
-            .alias(f"{f}_rank")
-        )
-    return panel.select("stock", "yearmon", *cols)
+    """The factors scaled by :func:`scaled_by_rank`, as ``<factor>_rank``."""
+    return scaled_by_rank(panel, factors).select("stock", "yearmon", *[F.col(f).alias(f"{f}_rank") for f in factors])
 
 
 def winsorized(panel: DataFrame, factors: tuple[str, ...] = FACTORS,
@@ -185,16 +190,18 @@ def rank_ic(panel_next: DataFrame) -> DataFrame:
     """Per (yearmon, factor): Spearman correlation of the factor with next month's return.
 
     Average ranks of both sides are taken within the stocks having both; NULL
-    when fewer than three or either side has a single distinct value.
+    when fewer than three or either side has a single distinct value. Every
+    month of the panel has a row for each factor.
     """
     wide = panel_next.select("stock", "yearmon", "next_ret", *[F.col(f).cast("double").alias(f) for f in FACTORS])
     long = wide.unpivot(["stock", "yearmon", "next_ret"], list(FACTORS), "factor", "value")
-    long = long.where(F.col("value").isNotNull() & F.col("next_ret").isNotNull())
+    both = F.col("value").isNotNull() & F.col("next_ret").isNotNull()
+    long = long.withColumns({c: F.when(both, F.col(c)) for c in ("value", "next_ret")})
     part = ["yearmon", "factor"]
     rv, _ = _average_rank("value", part)
     rr, _ = _average_rank("next_ret", part)
     ranked = long.select(*part, rv.alias("rv"), rr.alias("rr"))
-    g = ranked.groupBy(*part).agg(F.count(F.lit(1)).alias("n"), *_pearson_parts("rv", "rr"))
+    g = ranked.groupBy(*part).agg(F.count("rv").alias("n"), *_pearson_parts("rv", "rr"))
     return g.select(*part, "n", _pearson("rv", "rr").alias("ic"))
 
 

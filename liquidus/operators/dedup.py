@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liquidus.operators.factors import mergeable_sums
+
 _KEPT = ("price", "volume", "amount", "trdsta", "path", "row_no", "yearmon", "loaded_at")
 
 
@@ -27,6 +29,20 @@ def latest_trade_per_day(trades: DataFrame) -> DataFrame:
     return picked.select("stock", "trade_date", *[F.col(f"r.{c}").alias(c) for c in _KEPT])
 
 
+def stock_days(trades: DataFrame) -> DataFrame:
+    """The figures of both views of a stock's day, from one pass over the rows.
+
+    ``price``, ``day_volume`` and ``day_amount`` are those of the kept row. The
+    other columns count every copy and merge into monthly figures with
+    :func:`liquidus.operators.factors.merge_sums`.
+    """
+    kept = F.max_by(F.struct("price", "volume", "amount"), F.struct("loaded_at", "path", "row_no"))
+    days = trades.groupBy("stock", "trade_date").agg(F.min("yearmon").alias("yearmon"), kept.alias("r"), *mergeable_sums())
+    return days.select(
+        "*", F.col("r.price").alias("price"), F.col("r.volume").alias("day_volume"), F.col("r.amount").alias("day_amount")
+    ).drop("r")
+
+
 def duplicate_stock_days(trades: DataFrame) -> DataFrame:
     """Stock-days with two or more valid rows, with file and version counts."""
     agg = trades.groupBy("stock", "trade_date").agg(

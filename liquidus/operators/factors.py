@@ -19,7 +19,7 @@ equal calendar months because the spine has every month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liquidus.functions import ln_positive, ratio_or_null
@@ -45,13 +45,26 @@ def monthly_activity(trades: DataFrame) -> DataFrame:
     )
 
 
-def merge_monthly(partials: DataFrame) -> DataFrame:
-    """The :func:`monthly_activity` columns from mergeable partials keyed by (stock, yearmon).
+def mergeable_sums() -> list[Column]:
+    """Aggregates of trade rows that :func:`merge_sums` can add up later."""
+    n = F.count(F.lit(1))
+    return [
+        n.alias("n_rows"),
+        F.sum("volume").alias("volume"),
+        F.sum("amount").alias("amount"),
+        F.count_if(F.col("volume") == 0).alias("zero_rows"),
+        F.avg("amount").alias("mean_amount"),
+        (F.var_pop("amount") * n).alias("m2_amount"),
+        F.avg("volume").alias("mean_volume"),
+        (F.var_pop("volume") * n).alias("m2_volume"),
+    ]
+
 
-    Each partial row carries n_rows, volume, amount, zero_rows and, for
-    volume and money, its mean and summed squared deviation (M2). Squared
-    deviations add up after moving each part's mean to the month's:
-    M2 = sum(M2_i + n_i (mean_i - mean)^2), then sd = sqrt(M2 / (n - 1)).
+def merge_sums(partials: DataFrame) -> DataFrame:
+    """One row of :func:`mergeable_sums` per (stock, yearmon) from several.
+
+    Squared deviations add up after moving each part's mean to the month's:
+    M2 = sum(M2_i + n_i (mean_i - mean)^2).
     """
     key = Window.partitionBy("stock", "yearmon")
     n_all = F.sum("n_rows").over(key)
@@ -61,19 +74,25 @@ def merge_monthly(partials: DataFrame) -> DataFrame:
         (F.sum(F.col("n_rows") * F.col("mean_volume")).over(key) / n_all).alias("mu_v"),
         (F.sum(F.col("n_rows") * F.col("mean_amount")).over(key) / n_all).alias("mu_a"),
     )
-    m = d.groupBy("stock", "yearmon").agg(
+    return d.groupBy("stock", "yearmon").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("volume").alias("volume"),
         F.sum("amount").alias("amount"),
         F.sum("zero_rows").alias("zero_rows"),
-        F.sum(F.col("m2_amount") + F.col("n_rows") * (F.col("mean_amount") - F.col("mu_a")) ** 2).alias("m2a"),
-        F.sum(F.col("m2_volume") + F.col("n_rows") * (F.col("mean_volume") - F.col("mu_v")) ** 2).alias("m2v"),
+        F.max("mu_a").alias("mean_amount"),
+        F.sum(F.col("m2_amount") + F.col("n_rows") * (F.col("mean_amount") - F.col("mu_a")) ** 2).alias("m2_amount"),
+        F.max("mu_v").alias("mean_volume"),
+        F.sum(F.col("m2_volume") + F.col("n_rows") * (F.col("mean_volume") - F.col("mu_v")) ** 2).alias("m2_volume"),
     )
+
+
+def monthly_figures(sums: DataFrame) -> DataFrame:
+    """The :func:`monthly_activity` columns from one row of sums per (stock, yearmon)."""
     many = F.col("n_rows") >= 2
-    return m.select(
+    return sums.select(
         "stock", "yearmon", "n_rows", "volume", "amount", "zero_rows",
-        F.when(many, F.sqrt(F.col("m2a") / (F.col("n_rows") - 1))).alias("sd_amount"),
-        F.when(many, F.sqrt(F.col("m2v") / (F.col("n_rows") - 1))).alias("sd_volume"),
+        F.when(many, F.sqrt(F.col("m2_amount") / (F.col("n_rows") - 1))).alias("sd_amount"),
+        F.when(many, F.sqrt(F.col("m2_volume") / (F.col("n_rows") - 1))).alias("sd_volume"),
     )
 
 
@@ -83,11 +102,12 @@ def spine_with_activity(spine: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def factor_cells(spine: DataFrame, monthly: DataFrame, changes: DataFrame,
-                 trailing_mean: bool = False) -> DataFrame:
+                 trailing_mean: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every spine cell with the five factors and the shares in effect.
 
     ``trailing_mean`` divides the three-month volume by 3 (the average
-    monthly volume) instead of using the sum.
+    monthly volume) instead of using the sum. ``keep`` names further columns
+    of ``monthly`` to carry along.
     """
     cells = spine_with_activity(spine, monthly).join(
         monthly_known_shares(changes), ["stock", "yearmon"], "left"
@@ -109,6 +129,7 @@ def factor_cells(spine: DataFrame, monthly: DataFrame, changes: DataFrame,
         zero.cast("bigint").alias("zero"),
         F.col("sd_amount").alias("std_dolvol"),
         ratio_or_null(F.col("sd_volume"), F.col("shares")).alias("std_turn"),
+        *keep,
     )
 
 

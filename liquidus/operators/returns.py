@@ -9,7 +9,7 @@ month index, so t - k always means k calendar months back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liquidus.functions import ln_positive, month_index, yearmon_from_index, yearmon_of
@@ -131,9 +131,13 @@ def zerotrade_turnover_adjusted(days: DataFrame, shares_in_effect: DataFrame) ->
     m = m.join(shares_in_effect.select("stock", "yearmon", "shares"), ["stock", "yearmon"])
     turnover = F.when(F.col("shares") != 0, F.col("volume") / F.col("shares"))
     m = m.withColumn("turnover", turnover).where((F.col("n") > 0) & (F.col("turnover") > 0))
-    zt = (F.col("z") + (F.lit(1.0) / F.col("turnover")) / F.lit(ZEROTRADE_TURNOVER_SCALE)) \
-        * F.lit(TRADING_DAYS_PER_MONTH) / F.col("n")
-    return m.select("stock", "yearmon", zt.alias("zerotrade"))
+    return m.select("stock", "yearmon", zero_trading_days(F.col("z"), F.col("n"), F.col("turnover")).alias("zerotrade"))
+
+
+def zero_trading_days(zero_days: Column, n_days: Column, turnover: Column) -> Column:
+    """Days without volume, ties broken by low turnover, for a month of 21 trading days."""
+    tie_breaker = (F.lit(1.0) / turnover) / F.lit(ZEROTRADE_TURNOVER_SCALE)
+    return (zero_days + tie_breaker) * F.lit(TRADING_DAYS_PER_MONTH) / n_days
 
 
 def beta_idiovol(daily: DataFrame, market: DataFrame) -> DataFrame:
@@ -163,6 +167,17 @@ def beta_idiovol(daily: DataFrame, market: DataFrame) -> DataFrame:
         F.min("xmin").alias("xmin"),
         F.max("xmax").alias("xmax"),
     )
+    beta, idiovol = market_fit()
+    return roll.select("stock", "yearmon", beta.alias("beta"), idiovol.alias("idiovol"), F.col("n").cast("bigint").alias("n_days")).where(
+        F.col("beta").isNotNull()
+    )
+
+
+def market_fit() -> tuple[Column, Column]:
+    """Slope and residual deviation from the sums n, sx, sy, sxx, sxy, syy and the range xmin to xmax.
+
+    Both are NULL below ``BETA_MIN_DAYS`` days or with a constant market return.
+    """
     n = F.col("n").cast("double")
     sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
     sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
@@ -170,12 +185,7 @@ def beta_idiovol(daily: DataFrame, market: DataFrame) -> DataFrame:
     beta = sxy_c / sxx_c
     ssr = F.greatest(syy_c - beta * sxy_c, F.lit(0.0))
     ok = (F.col("n") >= BETA_MIN_DAYS) & (F.col("xmin") < F.col("xmax"))
-    return roll.where(ok).select(
-        "stock", "yearmon",
-        beta.alias("beta"),
-        F.sqrt(ssr / (n - 2)).alias("idiovol"),
-        F.col("n").cast("bigint").alias("n_days"),
-    )
+    return F.when(ok, beta), F.when(ok, F.sqrt(ssr / (n - 2)))
 
 
 def rolling_turnover(days_with_shares: DataFrame, n_days: int = 20) -> DataFrame:

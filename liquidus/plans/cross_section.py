@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liquidus.operators import cross_section as xs
 from liquidus.operators import industry, model, regression
-from liquidus.plans.inputs import Inputs
+from liquidus.plans.inputs import DayInputs, Inputs
 from liquidus.plans.sql_blocks import LATEST, PANEL, with_blocks
 
 
@@ -54,29 +54,22 @@ def distinct_stocks_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def factor_rank_ic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month and factor: rank correlation with next month's return (n = 0 months included)."""
-    inp = Inputs(spark, base_dir)
-    ic = xs.rank_ic(inp.panel_next)
-    grid = inp.factor_panel.select("yearmon").distinct().select(
-        "yearmon", F.explode(F.array(*[F.lit(f) for f in xs.FACTORS])).alias("factor")
-    )
-    return grid.join(ic, ["yearmon", "factor"], "left").select(
-        "yearmon", "factor", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "ic"
-    )
+    return xs.rank_ic(DayInputs(spark, base_dir).panel_next)
 
 
 def quintile_portfolio_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equal-weighted next-month return of factor quintile portfolios."""
-    return xs.quintile_returns(Inputs(spark, base_dir).panel_next)
+    return xs.quintile_returns(DayInputs(spark, base_dir).panel_next)
 
 
 def long_short_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean top-minus-bottom quintile spread per factor, with its t-statistic."""
-    return xs.long_short(xs.quintile_returns(Inputs(spark, base_dir).panel_next))
+    return xs.long_short(xs.quintile_returns(DayInputs(spark, base_dir).panel_next))
 
 
 def fama_macbeth_liquidity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly regressions of next-month returns on the five factors, averaged over months."""
-    moments = regression.monthly_moments(Inputs(spark, base_dir).panel_next)
+    moments = regression.monthly_moments(DayInputs(spark, base_dir).panel_next)
     return regression.fama_macbeth(regression.monthly_coefficients(moments))
 
 
@@ -86,7 +79,7 @@ def return_model_from_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     Trained on the earlier months, with the later months held out; every
     row carries its split, the realised next return and the prediction.
     """
-    inp = Inputs(spark, base_dir)
+    inp = DayInputs(spark, base_dir)
     ranked = xs.rank_scaled(inp.factor_panel)
     dummies = industry.dummies(inp.panel_industry)
     return model.fit_and_predict(model.model_frame(ranked, dummies, inp.panel_next))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liquidus.operators import cleaning, dedup, shares
+from liquidus.operators import cleaning, completeness, dedup, shares
 from liquidus.plans.inputs import Inputs
 from liquidus.plans.sql_blocks import BASE, LATEST, MONTHLY, PANEL, with_blocks
 from liquidus.session import scratch_path
@@ -28,15 +28,14 @@ def ingest_trade_workbooks(spark: SparkSession, base_dir: str, snapshot_path: st
     Fails with an error naming the folder and prefix when no workbook
     matches the file rules. Without ``snapshot_path`` the snapshot goes to a
     fresh folder under the session's checkpoint folder. Rejected rows are
-    written beside it, with their reason, to the same path ending in
-    ``_quarantine``. Reading the written snapshot back also cuts the lineage
-    for whatever runs on it next.
+    quarantined in the same write, with their reason, and read with
+    :func:`liquidus.sources.sinks.read_rejected_rows`. Reading the written
+    snapshot back also cuts the lineage for whatever runs on it next.
     """
     inp = Inputs(spark, base_dir)
     require_workbooks(inp.discovered, base_dir)
     target = snapshot_path or scratch_path(spark, "trade_snapshot")
-    write_trade_snapshot(inp.trades, target)
-    cleaning.quarantined_trades(inp.classified).write.parquet(f"{target.rstrip('/')}_quarantine")
+    write_trade_snapshot(inp.classified, target)
     return read_trade_snapshot(spark, target)
 
 
@@ -135,20 +134,23 @@ def monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stock_month_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stock-month: rows with copies, and day-level activity after de-duplication."""
-    inp = Inputs(spark, base_dir)
-    days = inp.latest_days.groupBy("stock", "yearmon").agg(
+    return dedup.stock_days(Inputs(spark, base_dir).trades).groupBy("stock", "yearmon").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_days"),
-        F.count_if(F.col("volume") == 0).alias("zero_days"),
-        F.sum("volume").alias("volume"),
-        F.sum("amount").alias("amount"),
+        F.count_if(F.col("day_volume") == 0).alias("zero_days"),
+        F.sum("day_volume").alias("volume"),
+        F.sum("day_amount").alias("amount"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         F.max_by("price", "trade_date").alias("last_price"),
     )
-    return inp.monthly.select("stock", "yearmon", "n_rows").join(days, ["stock", "yearmon"]).select(
-        "stock", "yearmon", "n_rows", "n_days", "zero_days", "volume", "amount",
-        "first_date", "last_date", "last_price",
-    )
+
+
+def missing_trade_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock-months whose daily records are incomplete, with the days that are missing."""
+    path = scratch_path(spark, "traded_days")
+    Inputs(spark, base_dir).trades.select("stock", "trade_date").distinct().write.parquet(path)
+    return completeness.missing_trade_days(spark.read.parquet(path))
 
 
 def market_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,6 +205,20 @@ def suspension_spells(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference statements (DuckDB) restating each query from the raw tables.
 
 
+MISSING_TRADE_DAYS_SQL = with_blocks(*BASE, LATEST) + """
+, spans AS (SELECT stock, min(trade_date) AS lo, max(trade_date) AS hi FROM latest GROUP BY stock),
+expected AS (
+  SELECT s.stock, m.trade_date FROM spans s
+  JOIN (SELECT DISTINCT trade_date FROM latest) m ON m.trade_date BETWEEN s.lo AND s.hi
+)
+SELECT e.stock, CAST(year(e.trade_date) * 100 + month(e.trade_date) AS INTEGER) AS yearmon, count(*) AS n_expected,
+  count(*) FILTER (WHERE l.stock IS NULL) AS n_missing,
+  min(e.trade_date) FILTER (WHERE l.stock IS NULL) AS first_missing,
+  max(e.trade_date) FILTER (WHERE l.stock IS NULL) AS last_missing
+FROM expected e LEFT JOIN latest l ON l.stock = e.stock AND l.trade_date = e.trade_date
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE l.stock IS NULL) > 0
+"""
+
 DISCOVER_TRADE_WORKBOOKS_SQL = with_blocks(BASE[0]) + "SELECT path, bytes, modified FROM read_files"
 
 CLEANED_TRADES_SQL = with_blocks(*BASE) + (

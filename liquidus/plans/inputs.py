@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liquidus.operators import calendar, cleaning, cross_section, dedup, factors, industry, returns, shares
 from liquidus.operators import as_coded as coded
@@ -21,16 +22,26 @@ from liquidus.sources.discovery import discover_workbooks
 
 
 class Inputs:
-    """Lazily built frames of one data folder."""
+    """Lazily built frames of one data folder.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``known_by``, a landing time such as ``2020-01-01 00:00:00``, they hold
+    what could be known then: trade rows and capital changes that landed later
+    are left out before anything is derived from them.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, known_by: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.known_by = known_by
+
+    def _known(self, landed: DataFrame) -> DataFrame:
+        return landed.where(F.col("loaded_at") <= F.lit(self.known_by).cast("timestamp_ntz"))
 
     # raw tables
     @cached_property
     def trade_cells(self) -> DataFrame:
-        return tables.trade_cells(self.spark, self.base_dir)
+        cells = tables.trade_cells(self.spark, self.base_dir)
+        return self._known(cells) if self.known_by else cells
 
     @cached_property
     def workbook_files(self) -> DataFrame:
@@ -38,6 +49,8 @@ class Inputs:
 
     @cached_property
     def capchg_cells(self) -> DataFrame:
+        if self.known_by:
+            return self._known(tables.capchg_feed(self.spark, self.base_dir))
         return tables.capchg_cells(self.spark, self.base_dir)
 
     @cached_property
@@ -98,6 +111,15 @@ class Inputs:
     def calendar_spine(self) -> DataFrame:
         return calendar.panel_spine(self.stocks, self.calendar_axis)
 
+    @cached_property
+    def bare_axis(self) -> DataFrame:
+        """The calendar axis for queries without monthly figures: two months found in one pass over the dates."""
+        return calendar.calendar_axis(self.spark, self.trades, self.changes)
+
+    @cached_property
+    def bare_spine(self) -> DataFrame:
+        return calendar.panel_spine(self.stocks, self.bare_axis)
+
     @cached_property
     def observed_spine(self) -> DataFrame:
         return calendar.panel_spine(self.stocks, self.observed_axis)
@@ -113,7 +135,7 @@ class Inputs:
 
     @cached_property
     def shares_in_effect(self) -> DataFrame:
-        return shares.shares_in_effect(self.calendar_spine, self.changes)
+        return shares.shares_in_effect(self.bare_spine, self.changes)
 
     # as-coded preset
     @cached_property
@@ -151,3 +173,36 @@ class Inputs:
     @cached_property
     def panel_sections(self) -> DataFrame:
         return industry.with_section(self.factor_panel, self.panel_industry)
+
+
+class DayInputs(Inputs):
+    """Inputs for queries that need daily and monthly figures of the trades.
+
+    Both come from one table with a row per stock and day, written when first
+    used, so the cells are read and cleaned once.
+    """
+
+    @cached_property
+    def stock_days(self) -> DataFrame:
+        path = scratch_path(self.spark, "stock_days")
+        days = dedup.stock_days(self.trades)
+        days.write.parquet(path)
+        return self.spark.read.schema(days.schema).parquet(path)
+
+    @cached_property
+    def latest_days(self) -> DataFrame:
+        return self.stock_days.select(
+            "stock", "trade_date", "yearmon", "price", F.col("day_volume").alias("volume"), F.col("day_amount").alias("amount")
+        )
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return factors.monthly_figures(factors.merge_sums(self.stock_days))
+
+    @cached_property
+    def calendar_axis(self) -> DataFrame:
+        return calendar.calendar_axis(self.spark, self.stock_days, self.changes)
+
+    @cached_property
+    def bare_axis(self) -> DataFrame:
+        return self.calendar_axis

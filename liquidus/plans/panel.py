@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liquidus.operators import as_coded as coded
-from liquidus.operators import factors
+from liquidus.operators import factors, releases
 from liquidus.plans.inputs import Inputs
 from liquidus.plans.sql_blocks import BASE, CODED_PANEL, PANEL, with_blocks
 from liquidus.session import scratch_path
@@ -20,7 +20,7 @@ def month_axis_observed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def month_axis_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every calendar month from the first to the last in trades or changes, from 0."""
-    return Inputs(spark, base_dir).calendar_axis
+    return Inputs(spark, base_dir).bare_axis
 
 
 def panel_spine_observed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def panel_spine_observed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def panel_spine_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stocks with a capital change x months of the calendar axis."""
-    return Inputs(spark, base_dir).calendar_spine
+    return Inputs(spark, base_dir).bare_spine
 
 
 def trades_with_month_id(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,6 +111,21 @@ def factor_panel(spark: SparkSession, base_dir: str, table_path: str | None = No
     return spark.read.parquet(target).select("stock", "yearmon", *factors.FACTORS)
 
 
+def point_in_time_factor_panel(spark: SparkSession, base_dir: str, known_by: str = "2020-01-01 00:00:00") -> DataFrame:
+    """The factor panel as it could have been known at a landing time.
+
+    Trade rows and capital changes that landed later are left out at the scan,
+    so re-exports, new stocks and new months after that time change nothing.
+    """
+    return Inputs(spark, base_dir, known_by).factor_panel
+
+
+def factor_panel_changes(spark: SparkSession, base_dir: str, old: str = "2020-01-01 00:00:00",
+                         new: str = "2021-01-01 00:00:00") -> DataFrame:
+    """Panel cells that late exports and capital changes added, removed or altered between two landing times."""
+    return releases.panel_changes(*(point_in_time_factor_panel(spark, base_dir, at) for at in (old, new)))
+
+
 def factor_subset(spark: SparkSession, base_dir: str, subset: tuple[str, ...] = ("turn", "zero")) -> DataFrame:
     """Only the chosen factors, on cells where one of them is informative.
 
@@ -265,6 +280,30 @@ FACTOR_PANEL_SQL = with_blocks(*PANEL) + (
     "SELECT stock, yearmon, dolvol, turn, zero, std_dolvol, std_turn FROM factor_panel"
 )
 
+
+def _panel_known_by(time: str) -> str:
+    """The factor panel's statement over the rows that landed by a time."""
+    return FACTOR_PANEL_SQL.replace("FROM trade_cells t", f"FROM (SELECT * FROM trade_cells WHERE loaded_at <= '{time}') t").replace(
+        "FROM capchg_cells c", f"FROM (SELECT * FROM capchg_feed WHERE loaded_at <= '{time}') c"
+    )
+
+
+POINT_IN_TIME_FACTOR_PANEL_SQL = _panel_known_by("2020-01-01 00:00:00")
+
+FACTOR_PANEL_CHANGES_SQL = f"""
+WITH old AS MATERIALIZED ({POINT_IN_TIME_FACTOR_PANEL_SQL}),
+new AS MATERIALIZED ({_panel_known_by("2021-01-01 00:00:00")}),
+both_sides AS (
+  SELECT coalesce(o.stock, n.stock) AS stock, coalesce(o.yearmon, n.yearmon) AS yearmon,
+    CASE WHEN o.stock IS NULL THEN 'added' WHEN n.stock IS NULL THEN 'removed'
+         WHEN {" OR ".join(f"(o.{f} IS NULL) <> (n.{f} IS NULL) OR coalesce(abs(o.{f} - n.{f}) > 1e-6 * greatest(abs(o.{f}), abs(n.{f})), false)" for f in factors.FACTORS)}
+         THEN 'changed' END AS change,
+    {", ".join(f"{side[0]}.{f} AS {side}_{f}" for side in ("old", "new") for f in factors.FACTORS)}
+  FROM old o FULL JOIN new n ON n.stock = o.stock AND n.yearmon = o.yearmon
+)
+SELECT * FROM both_sides WHERE change IS NOT NULL
+"""
+
 FACTOR_SUBSET_SQL = with_blocks(*PANEL) + """
 SELECT stock, yearmon, turn, zero FROM factor_cells
 WHERE coalesce(turn <> 0, false) OR coalesce(zero <> 0, false)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liquidus.operators import returns, shares
-from liquidus.plans.inputs import Inputs
+from liquidus.plans.inputs import DayInputs, Inputs
 from liquidus.plans.sql_blocks import BASE, LATEST, PANEL, with_blocks
 
 
@@ -51,13 +51,13 @@ def market_daily_return(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def size_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log market value of A shares at the month's last close."""
-    inp = Inputs(spark, base_dir)
+    inp = DayInputs(spark, base_dir)
     return returns.size_factor(inp.latest_days, inp.shares_in_effect)
 
 
 def zerotrade_turnover_adjusted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Turnover-adjusted zero-volume day count, standardised to 21 trading days."""
-    inp = Inputs(spark, base_dir)
+    inp = DayInputs(spark, base_dir)
     return returns.zerotrade_turnover_adjusted(inp.latest_days, inp.shares_in_effect)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liquidus.operators.cleaning import TRADE_COLUMNS
+from liquidus.operators.cleaning import TRADE_COLUMNS, trade_keys
 
 BOM = "\ufeff"
 
@@ -23,25 +23,34 @@ FACTOR_EXPORT_SCHEMA = (
 )
 
 
-def write_trade_snapshot(trades: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write cleaned trade rows as Parquet partitioned by year.
+def write_trade_snapshot(classified: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write classified trade rows, but label rows, as Parquet partitioned by status and year.
 
-    Rows are clustered by year before the write so each task writes to few
-    partition folders; Spark cuts a large year into several tasks.
+    Valid and rejected rows are parts of one table, so the cells are read and
+    cleaned once. Rows are clustered by year before the write so each task
+    writes to few partition folders; Spark cuts a large year into several tasks.
     """
+    status = F.when(F.col("reason").isNull(), "valid").otherwise("rejected")
+    rows = classified.where(~F.col("is_label")).withColumns({"status": status, **trade_keys()})
     (
-        trades.select(*TRADE_COLUMNS)
-        .hint("rebalance", "year")
-        .sortWithinPartitions("stock", "trade_date")
+        rows.select(*TRADE_COLUMNS, "reason", "trddt", "status")
+        .hint("rebalance", "status", "year")
+        .sortWithinPartitions("status", "year", "stock", "trade_date")
         .write.mode(mode)
-        .partitionBy("year")
+        .partitionBy("status", "year")
         .parquet(path)
     )
 
 
 def read_trade_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a snapshot written by :func:`write_trade_snapshot`, columns in their usual order."""
-    return spark.read.parquet(path).select(*TRADE_COLUMNS)
+    """The valid rows of a snapshot written by :func:`write_trade_snapshot`, columns in their usual order."""
+    return spark.read.parquet(path).where("status = 'valid'").select(*TRADE_COLUMNS)
+
+
+def read_rejected_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected rows of a snapshot: path, row_no, reason and the raw code and date cells."""
+    rows = spark.read.parquet(path).where("status = 'rejected'")
+    return rows.select("path", "row_no", "reason", F.col("stock").alias("stkcd"), "trddt")
 
 
 def write_factor_panel(panel: DataFrame, path: str, mode: str = "errorifexists") -> None:

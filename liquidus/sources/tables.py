@@ -3,7 +3,7 @@
 The export folder has already been decoded into Parquet tables of cell text:
 ``trade_cells`` (one row per sheet row of every trade workbook),
 ``workbook_files`` (the folder listing), ``capchg_cells`` (share-capital
-change sheets), ``stock_industry`` and ``industry_classes``. Reading Parquet
+change sheets), ``capchg_feed`` (the same rows as they landed), ``stock_industry`` and ``industry_classes``. Reading Parquet
 lets Catalyst prune columns and push filters into the scan.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 TRADE_CELLS = "trade_cells"
 WORKBOOK_FILES = "workbook_files"
 CAPCHG_CELLS = "capchg_cells"
+CAPCHG_FEED = "capchg_feed"
 STOCK_INDUSTRY = "stock_industry"
 INDUSTRY_CLASSES = "industry_classes"
 
@@ -42,10 +43,14 @@ def capchg_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CAPCHG_CELLS)
 
 
+def capchg_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of ``capchg_cells`` with the time at which each landed."""
+    return read_table(spark, base_dir, CAPCHG_FEED)
+
+
 def stock_industry(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, STOCK_INDUSTRY)
 
 
 def industry_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, INDUSTRY_CLASSES)
-

@@ -9,7 +9,9 @@ from datetime import date, datetime
 import duckdb
 import pandas as pd
 
-TABLES = ("trade_cells", "workbook_files", "capchg_cells", "stock_industry", "industry_classes")
+TABLES = (
+    "trade_cells", "workbook_files", "capchg_cells", "capchg_feed", "distributions", "stock_industry", "industry_classes",
+)
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

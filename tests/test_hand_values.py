@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liquidus.operators import cross_section, returns
 from liquidus.plans import ingest
 from liquidus.plans.inputs import Inputs
-from liquidus.sources.sinks import read_trade_snapshot
+from liquidus.sources.sinks import read_rejected_rows, read_trade_snapshot
 
 
 def test_every_month_has_ten_correlations(spark):
@@ -45,6 +45,6 @@ def test_snapshot_and_quarantine_hold_every_row_but_labels(spark, odd_dir, tmp_p
     target = str(tmp_path / "snapshot")
     ingest.ingest_trade_workbooks(spark, odd_dir, target)
     kept = read_trade_snapshot(spark, target).count()
-    bad = spark.read.parquet(f"{target}_quarantine")
+    bad = read_rejected_rows(spark, target)
     assert bad.where("reason is null").isEmpty()
     assert kept + bad.count() == Inputs(spark, odd_dir).classified.where(~F.col("is_label")).count()
