@@ -12,14 +12,15 @@ among the pieces of their length.
 from __future__ import annotations
 
 import os
-from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,46 +28,64 @@ from tokenizers import Tokenizer
 from liquidus.llm.tables import stored, texts_of
 
 Filling = tuple[int, ...]
-_CACHED_WORDS = 800_000
-
-
-def _stem(word: str) -> str:
-    """A word of letters alone, with ASCII ones in lower case and no full stop or comma behind; other words as they are."""
-    stem = word[:-1] if word[-1:] in (".", ",") else word
-    if not stem.lower().isalpha():
-        return word
-    return stem.lower() if stem.isascii() else stem
+_CACHED_WORDS = 1_000_000
+_PLAIN = "a-z\u00df-\u00f6\u00f8-\u00ff"  # lower-case Latin letters that normalisation leaves alone
 
 
 class WordTokenizer:
-    """Token ids as little-endian 32-bit bytes.
-
-    For tokenizers that ignore case and never join text across blanks and line
-    ends, nor a letter with a full stop or comma.
+    """Token ids of whole batches of texts, looked up word by word.
+
+    For tokenizers that ignore the case of A-Z, never join text across blanks
+    and line ends, part a letter or digit from a full stop or comma, and mark
+    the last id of each word with ``</w>``. Arrow
+    finds a batch's different words and which of them are known, so Python only
+    handles new ones. The cache keeps words and ids in flat arrays, about 30
+    bytes a word, and starts anew beyond ``_CACHED_WORDS``.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
-        self.seen: dict[str, bytes] = {"": b""}
-
-    def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        seen = self.seen
-        if new := [w for w in set(words) if w not in seen]:
-            if len(seen) + len(new) > _CACHED_WORDS:
-                seen.clear()
-                new = list(set(words))
-            stems = [_stem(w) for w in new]
-            unknown = list({s for s in (*stems, ".", ",", "") if s not in seen})
-            for stem, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-                seen[stem] = array("I", found.ids).tobytes()
-            for word, stem in zip(new, stems):
-                if len(word) != len(stem):
-                    seen[word] = seen[stem] + seen[word[-1]]
-                elif word != stem:
-                    seen[word] = seen[stem]
-        return b"".join([seen[w] for w in words])
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word
+        for token, number in self.tokenizer.get_vocab().items():
+            self.closing[number] = token.endswith("</w>")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.known, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """Each word's number in the cache, new ones included."""
+        if len(self.words) > _CACHED_WORDS:
+            self._forget()
+        number = pc.index_in(words, value_set=self.words)
+        new = words.filter(number.is_null())
+        if not len(new):
+            return number.to_numpy()
+        # Words of plain letters are one piece of text to the tokenizer, so many can go in one call.
+        plain = pc.match_substring_regex(new, f"^[{_PLAIN}]+$")
+        letters, others = new.filter(plain), new.filter(pc.invert(plain))
+        joined = [" ".join(letters[i : i + 1000].to_pylist()) for i in range(0, len(letters), 1000)]
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast([*joined, *others.to_pylist()], add_special_tokens=False)]
+        size = np.array([len(x) for x in ids], np.int64)
+        flat = np.fromiter(chain.from_iterable(ids), "<u4", size.sum())
+        ends = np.concatenate((np.flatnonzero(self.closing[flat[: size[: len(joined)].sum()]]) + 1, np.cumsum(size)[len(joined) :]))
+        self.known, self.ends = np.concatenate((self.known, flat)), np.concatenate((self.ends, self.ends[-1] + ends))
+        self.words = pa.concat_arrays([self.words, letters, others])
+        return pc.index_in(words, value_set=self.words).to_numpy()
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, one after the other, and where each text's begin, with the end of the last."""
+        plain = pc.replace_substring(texts.cast(pa.large_string()), "\n", " ")
+        plain = pc.if_else(pc.match_substring(plain, "<|"), plain, pc.ascii_lower(plain))  # special tokens mind their case
+        words = pc.split_pattern(pc.replace_substring_regex(plain, f"([0-9{_PLAIN}])([.,]) ", r"\1 \2 "), " ")
+        numbered = words.flatten().dictionary_encode()
+        number = self._numbers(numbered.dictionary)[numbered.indices.to_numpy()]
+        size = np.diff(self.ends)[number]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        at = np.repeat(self.ends[number] - ends[:-1], size) + np.arange(ends[-1])
+        return self.known[at], ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -79,21 +98,26 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int =
     piece of length 1. Only documents longer than ``capacity`` are cut.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _tokenizers:
             _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
         tokenizer, end = _tokenizers[tokenizer_path], np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokenizer.ids(text or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            ids, starts = tokenizer.ids(pc.fill_null(batch["text"], ""))
+            row, piece, length, digest = [], [], [], []
+            for k, (first, last) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
+                whole = ids[first:last].tobytes() + end
+                for at in range(0, len(whole), 4 * capacity):
+                    part = whole[at : at + 4 * capacity]
+                    row.append(k)
+                    piece.append(at // (4 * capacity))
+                    length.append(len(part) // 4)
+                    digest.append(crc32(part))
+            columns = [pa.array(piece, pa.int32()), pa.array([p * capacity for p in piece], pa.int64()), pa.array(length, pa.int64()), pa.array(digest, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row, pa.int64())), *columns], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return texts_of(documents).mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return texts_of(documents).mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 def fillings(lengths: list[int], left: dict[int, int], room: int, most: int) -> list[Filling]:

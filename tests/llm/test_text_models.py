@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import random
-from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -87,9 +87,13 @@ def test_cached_words_give_the_tokenizer_s_own_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     cached, library = packing.WordTokenizer(path), Tokenizer.from_file(path)
     # Made-up texts with capitals, marks and special tokens that a careless cache would get wrong.
-    texts = ["It'S. a.. B., C, 1. ., . ,", "É. E\u0301. x\u0301. \u0130. \u03a3. ß,", "<|ENDOFTEXT|> <|endoftext|> <|endoftext|>.", "a\tB.\r\nC  D.\u3000e 'll", ""]
-    for text in texts * 2:
-        assert cached.ids(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes()
+    texts = ["It'S. a.. B., C, 1. ., . ,", "É. E\u0301. x\u0301. \u0130. \u03a3. ß,", "<|ENDOFTEXT|> <|endoftext|> <|endoftext|>.", "a\tB.\r\nC  D.\u3000e 'll", "", "Na\u00efve na\u00efve, caf\u00e9. \u00f7 \u00df"]
+    for _ in range(2):
+        ids, starts = cached.ids(pa.array(texts))
+        for text, first, last in zip(texts, starts, starts[1:]):
+            assert ids[first:last].tolist() == library.encode(text, add_special_tokens=False).ids
+    ids, starts = cached.ids(pa.array(["x", *texts])[2:])  # a part of a longer column
+    assert ids[: starts[1]].tolist() == library.encode(texts[1], add_special_tokens=False).ids
 
 
 def test_toxicity_strength_falls_with_length_and_rises_with_count():
