@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liquidus.llm import decontamination, hilbert, neighbours, packing, quality, shingle_join, token_counts, toxicity, url_filter
+from liquidus.llm import chosen_paths, decontamination, hilbert, neighbours, packing, quality, shingle_join, token_counts, toxicity, url_filter
 from liquidus.llm.tables import read_table, stored
 
 URL_RULES = [
@@ -81,3 +81,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 per cent of their four-word shingles."""
     return shingle_join.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 per cent of their five-word shingles, and the one to keep of each."""
+    groups = chosen_paths.near_duplicate_groups(read_table(spark, folder, "documents"), words=5, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -14,7 +14,7 @@ that are all compared. No link between groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liquidus.llm.components import connected_components
+from liquidus.llm.set_links import beside, confirmed_links, similar
 from liquidus.llm.shingles import shingle_set
 from liquidus.llm.tables import stored, texts_of
 
 _FREQUENCY_BITS = 18
-_FILTER_BITS = 24
 _BLOCK = 400
 _SMALL_TILE = 16
 
@@ -69,10 +69,6 @@ def most_common(left: np.ndarray, n_left: int, right: np.ndarray, n_right: np.nd
     return (n_left + n_right - np.bitwise_count(left ^ right).sum(1, dtype=np.int64)) // 2
 
 
-def similar(common: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, percent: int) -> np.ndarray:
-    return 100 * common >= percent * (n_left + n_right - common)
-
-
 def _described(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, two signature words, the rarest shingles and the bitmap of each document."""
     frequencies = documents.sparkSession.sparkContext.broadcast(shingle_frequencies(documents, words))
@@ -95,29 +91,6 @@ def _described(documents: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
-def _possible(values: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that no value of the one column fails and most others do; it takes 2 MB whatever the number of values."""
-    name = values.columns[0]
-    slot = F.pmod(F.xxhash64(name), F.lit(1 << _FILTER_BITS))
-    words = values.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-    words = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow().to_pandas()
-    table = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"]
-    shared = values.sparkSession.sparkContext.broadcast(table)
-    return lambda slots: (shared.value[slots >> 6] >> (slots & 63)) & 1 == 1
-
-
-def _where_possible(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """Leave out most rows whose ``column`` is not in ``values``, without moving any."""
-    test = _possible(values)
-
-    @F.pandas_udf("boolean")
-    def keep(slots: pd.Series) -> pd.Series:
-        return pd.Series(test(slots.to_numpy(np.int64)))
-
-    return rows.where(keep(F.pmod(F.xxhash64(column), F.lit(1 << _FILTER_BITS))))
-
-
 def _links(pairs: DataFrame, documents: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """root_a and root_b of the pairs (a, b) whose similarity reaches ``percent``, decided on the whole shingle sets.
 
@@ -132,31 +105,9 @@ def _links(pairs: DataFrame, documents: DataFrame, described: DataFrame, words:
         ]
         return pd.Series(found, dtype=bool)
 
-    @F.pandas_udf("boolean")
-    def linked(set_a: pd.Series, set_b: pd.Series) -> pd.Series:
-        found = []
-        for x, y in zip(set_a, set_b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.sort(np.concatenate((x, y)))
-            found.append(bool(similar((both[1:] == both[:-1]).sum(), len(x), len(y), percent)))
-        return pd.Series(found, dtype=bool)
-
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "set": [shingle_set(x, words).tobytes() for x in batch["text"]]})
-
-    def beside(rows: DataFrame, columns: list[str], pairs: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(rows.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns)), end)
-        return pairs
-
     passing = beside(described, ["n_shingles", "bitmap"], pairs).where(may_link("n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b"))
     passing = stored(passing.select(*pairs.columns).distinct(), "pairs")
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    ends = passing.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = _where_possible(texts_of(documents), "doc_id", ends)
-    arrays = stored(texts.mapInPandas(sets, f"doc_id {id_type}, set binary"), "shingles")
-    return stored(beside(arrays, ["set"], passing).where(linked("set_a", "set_b")).select("root_a", "root_b"), "links")
+    return confirmed_links(passing, documents, words, percent)
 
 
 def _tile_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> Iterator[tuple]:
@@ -237,10 +188,13 @@ def _pairs_between_groups(rows: DataFrame, described: DataFrame, percent: int, n
     if nearest:
         best = pairs.groupBy("a").agg(F.max(F.struct("bound", "b", "root_a", "root_b")).alias("best"))
         return best.select("a", "best.b", "best.root_a", "best.root_b")
-    # Most tiles hold a few documents with one common passage; their pairs are few, and the same in many tiles.
-    ends = [few.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "root", "n_shingles"))) for end in ("a", "b")]
-    beside = ends[0].join(ends[1], "shingle").where("doc_id_a < doc_id_b and root_a != root_b").where(_near("n_shingles_a", "n_shingles_b", percent))
-    return pairs.drop("bound").union(beside.select("doc_id_a", "doc_id_b", "root_a", "root_b")).distinct()
+    # Most tiles hold a few documents with one common passage, and many tiles the same ones: each set of members gives its pairs once.
+    members = few.groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("doc_id", "root", "n_shingles"))).alias("members"))
+    members = members.select("members").distinct().withColumn("at", F.explode(F.sequence(F.lit(1), F.size("members") - 1)))
+    each = members.select(F.col("members")[F.col("at") - 1].alias("x"), F.explode(F.slice("members", F.col("at") + 1, _SMALL_TILE)).alias("y"))
+    each = each.where("x.root != y.root").where(_near("x.n_shingles", "y.n_shingles", percent))
+    small = each.select("x.doc_id", "y.doc_id", "x.root", "y.root")
+    return pairs.drop("bound").union(small).distinct()
 
 
 def _and_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
