@@ -20,7 +20,7 @@ from math import ceil, log, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liquidus.llm.components import connected_components
@@ -148,6 +148,10 @@ def _close_pairs(group: pd.DataFrame, percent: int, nearest: bool) -> Iterator[t
 
 def _pairs_between_groups(leaves: DataFrame, described: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b, root_a, root_b) that share a leaf and may link two groups."""
+    if nearest:
+        # Close documents share most leaves, so a few of each document's, picked alike for all, bring them together.
+        order = Window.partitionBy("doc_id").orderBy(F.xxhash64("node"), "node")
+        leaves = leaves.withColumn("turn", F.row_number().over(order)).where("turn <= 3").drop("turn")
     # A large leaf is cut into blocks; each two of them, and each with itself, meet in one place.
     blocks = F.ceil(F.col("size") / _BLOCK)
     rows = leaves.join(described.select("doc_id", "n_shingles", "least"), "doc_id")

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liquidus.llm.components import connected_components
@@ -160,8 +160,12 @@ def _near(size_a: str, size_b: str, percent: int) -> str:
 def _pairs_between_groups(rows: DataFrame, described: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b, root_a, root_b) of mixed tiles with sizes that allow a link, and in large tiles bitmaps.
 
-    With ``nearest``, the most similar document of another group for each one in a large tile.
+    With ``nearest``, the most similar document of another group for each one in some large tiles.
     """
+    if nearest:
+        # Close documents share most tiles, so a few of each document's, picked alike for all, bring them together.
+        order = Window.partitionBy("doc_id").orderBy(F.xxhash64("shingle"), "shingle")
+        rows = rows.where(f"size > {_SMALL_TILE}").withColumn("turn", F.row_number().over(order)).where("turn <= 4").drop("turn")
     few = rows.where(f"size <= {_SMALL_TILE}")
     rows = rows.where(f"size > {_SMALL_TILE}").join(described.select("doc_id", "bitmap"), "doc_id")
     # A large tile is cut into blocks; each two of them, and each with itself, meet in one place.
