@@ -8,7 +8,8 @@ similar enough keeps, on average, one common child, while others soon part. Node
 with few documents are compared exhaustively, larger ones branch again, and
 independent trees are grown until the wanted share of pairs has met somewhere.
 
-Links are confirmed on the whole shingle sets. As only groups are wanted,
+Bitmaps of the shingle sets bound the similarity of a pair from above, and
+links are confirmed on the whole sets. As only groups are wanted,
 documents are first held against one of their node, then against the most similar
 of another group; what is still apart after that is compared in full.
 """
@@ -16,7 +17,7 @@ of another group; what is still apart after that is compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log, sqrt
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liquidus.llm.components import connected_components
-from liquidus.llm.set_links import confirmed_links
+from liquidus.llm.set_links import bitmap, close_pairs, confirmed_links
 from liquidus.llm.shingles import shingle_set
 from liquidus.llm.tables import stored, texts_of
 
@@ -58,7 +59,7 @@ def trees_needed(percent: int, recall: float, depth: int = _LAST_DEPTH) -> int:
 
 
 def _described(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, two signature words and the least hashes of each document; null for those without shingles."""
+    """doc_id, n_shingles, two signature words, the least hashes (null without shingles) and the bitmap of each document."""
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,10 +76,11 @@ def _described(documents: DataFrame, words: int) -> DataFrame:
                 "sum_a": [int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets],
                 "sum_b": [int((m ^ (m >> np.uint64(31))).sum(dtype=np.uint64).astype(np.int64)) for m in mixed],
                 "least": least,
+                "bitmap": [bitmap(s).tobytes() for s in sets],
             })
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return texts_of(documents).mapInPandas(each, f"doc_id {id_type}, n_shingles long, sum_a long, sum_b long, least array<int>")
+    return texts_of(documents).mapInPandas(each, f"doc_id {id_type}, n_shingles long, sum_a long, sum_b long, least array<int>, bitmap binary")
 
 
 def _children(rows: DataFrame, percent: int) -> DataFrame:
@@ -124,28 +126,6 @@ def _whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.Data
         yield rest
 
 
-def _close_pairs(group: pd.DataFrame, percent: int, nearest: bool) -> Iterator[tuple]:
-    """(a, b, root_a, root_b, agreeing) for documents of different roots whose least hashes mostly agree.
-
-    The limit lies so far below the wanted similarity that chance hides one pair
-    in some hundred thousand. With ``nearest``, only the best for each a.
-    """
-    share = percent / 100
-    limit = int(_FUNCTIONS * share - 4.5 * sqrt(_FUNCTIONS * share * (1 - share)))
-    ids, root, n, block = (group[c].to_numpy() for c in ("doc_id", "root", "n_shingles", "block"))
-    least = np.stack(group["least"])
-    apart = block.min() != block.max()
-    for i in range(len(ids) - 1):
-        near = (root[i + 1 :] != root[i]) & (100 * np.minimum(n[i + 1 :], n[i]) >= percent * np.maximum(n[i + 1 :], n[i]))
-        others = i + 1 + np.flatnonzero(near & (~apart | (block[i + 1 :] != block[i])))
-        agreeing = (least[others] == least[i]).sum(1)
-        if nearest and len(others):
-            others, agreeing = others[[agreeing.argmax()]], agreeing[[agreeing.argmax()]]
-        for k, common in zip(others, agreeing):
-            if common >= limit:
-                yield ids[i], ids[k], root[i], root[k], int(common)
-
-
 def _pairs_between_groups(leaves: DataFrame, described: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b, root_a, root_b) that share a leaf and may link two groups."""
     if nearest:
@@ -154,26 +134,26 @@ def _pairs_between_groups(leaves: DataFrame, described: DataFrame, percent: int,
         leaves = leaves.withColumn("turn", F.row_number().over(order)).where("turn <= 3").drop("turn")
     # A large leaf is cut into blocks; each two of them, and each with itself, meet in one place.
     blocks = F.ceil(F.col("size") / _BLOCK)
-    rows = leaves.join(described.select("doc_id", "n_shingles", "least"), "doc_id")
+    rows = leaves.join(described.select("doc_id", "n_shingles", "bitmap"), "doc_id")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     place = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
-    rows = rows.select(place.alias("place"), "doc_id", "root", "n_shingles", "block", "least")
+    rows = rows.select(place.alias("place"), "doc_id", "root", "n_shingles", "block", "bitmap")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[tuple] = []
         for group in _whole_groups(batches, "place"):
-            found += _close_pairs(group, percent, nearest)
+            found += close_pairs(group, percent, nearest)
             if len(found) > 10_000:
-                yield pd.DataFrame(found, columns=["a", "b", "root_a", "root_b", "agreeing"])
+                yield pd.DataFrame(found, columns=["a", "b", "root_a", "root_b", "bound"])
                 found = []
-        yield pd.DataFrame(found, columns=["a", "b", "root_a", "root_b", "agreeing"])
+        yield pd.DataFrame(found, columns=["a", "b", "root_a", "root_b", "bound"])
 
     t = described.schema["doc_id"].dataType.simpleString()
-    pairs = rows.repartition("place").sortWithinPartitions("place").mapInPandas(compare, f"a {t}, b {t}, root_a {t}, root_b {t}, agreeing int")
+    pairs = rows.repartition("place").sortWithinPartitions("place").mapInPandas(compare, f"a {t}, b {t}, root_a {t}, root_b {t}, bound double")
     if nearest:
-        best = pairs.groupBy("a").agg(F.max(F.struct("agreeing", "b", "root_a", "root_b")).alias("best"))
+        best = pairs.groupBy("a").agg(F.max(F.struct("bound", "b", "root_a", "root_b")).alias("best"))
         return best.select("a", "best.b", "best.root_a", "best.root_b")
-    return pairs.drop("agreeing").distinct()
+    return pairs.drop("bound").distinct()
 
 
 def _regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -19,6 +19,52 @@ def similar(common: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, percent
     return 100 * common >= percent * (n_left + n_right - common)
 
 
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """A set's hashed bitmap of four to eight bits for each shingle, a power of two of 64-bit words."""
+    words = 1 << max(0, (len(hashes) * 4 - 1).bit_length() - 6)
+    bits = np.zeros(words * 64, np.uint8)
+    bits[((hashes >> np.uint64(20)) % np.uint64(len(bits))).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.uint64)
+
+
+def most_common(left: np.ndarray, n_left: int, right: np.ndarray, n_right: np.ndarray) -> np.ndarray:
+    """Upper bound on the shingles that a set shares with each row of ``right``, from their bitmaps."""
+    while len(left) > right.shape[1]:
+        left = left.reshape(2, -1)[0] | left.reshape(2, -1)[1]
+    while len(left) < right.shape[1]:
+        right = right[:, : right.shape[1] // 2] | right[:, right.shape[1] // 2 :]
+    return (n_left + n_right - np.bitwise_count(left ^ right).sum(1, dtype=np.int64)) // 2
+
+
+def close_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> Iterator[tuple]:
+    """(a, b, root_a, root_b, bound) for documents that meet in one place and may link two groups; with ``nearest`` only the best for each a.
+
+    Rows come by block; two different blocks are compared with each other only.
+    """
+    rows = rows.sort_values("n_shingles", kind="stable")
+    n, root, ids = rows["n_shingles"].to_numpy(), rows["root"].to_numpy(), rows["doc_id"].to_numpy()
+    block = rows["block"].to_numpy()
+    bits = [np.frombuffer(x, np.uint64) for x in rows["bitmap"]]
+    apart = block.min() != block.max()
+    reach = np.searchsorted(n, 100 * n // percent, "right")
+    for i in range(len(n)):
+        others = np.arange(i + 1, reach[i])
+        others = others[(root[others] != root[i]) & (~apart | (block[others] != block[i]))]
+        best = None
+        for width in {len(bits[j]) for j in others}:
+            some = np.array([j for j in others if len(bits[j]) == width])
+            common = most_common(bits[i], n[i], np.stack([bits[j] for j in some]), n[some])
+            for j, c in zip(some, common):
+                if similar(c, n[i], n[j], percent):
+                    found = ids[i], ids[j], root[i], root[j], float(c / (n[i] + n[j] - c))
+                    if not nearest:
+                        yield found
+                    elif best is None or found[-1] > best[-1]:
+                        best = found
+        if best:
+            yield best
+
+
 def _possible(values: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A test that no value of the one column fails and most others do; it takes 2 MB whatever the number of values."""
     name = values.columns[0]
