@@ -51,28 +51,46 @@ def hilbert_index(levels: list[Column], bits: int) -> Column:
     )
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """The column itself if numeric, else a number that keeps the order of the text's first seven bytes."""
-    if df.schema[name].dataType.simpleString() == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_cuts(rows: DataFrame, name: str, levels: int) -> list[str]:
+    """Values that cut a text column into up to ``levels`` runs of about equal row counts.
 
-
-def curve_positions(rows: DataFrame, dimensions: list[str], bits: int = 4) -> DataFrame:
-    """``rows`` with column ``curve``; each dimension is cut into up to 2**bits levels of equal numbers of rows.
-
-    Nulls and not-a-numbers are on the lowest level. Of text, the first seven
-    bytes order the rows.
+    The distinct values are sorted and stored in runs, one a task; counts within
+    the runs and a total for each run give every value its place. Only the cuts
+    come to the driver.
+    """
+    text = F.col(f"`{name}`")
+    values = rows.where(text.isNotNull()).groupBy(text.alias("value")).count().orderBy("value")
+    values = stored(values.select("value", "count", F.spark_partition_id().alias("run")), "values")
+    runs = values.groupBy("run").agg(F.sum("count").alias("in_run"))
+    total = runs.agg(F.sum("in_run")).first()[0]
+    if not total:
+        return []
+    earlier = F.sum("in_run").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
+    runs = F.broadcast(runs.select("run", F.coalesce(earlier, F.lit(0)).alias("earlier")))  # one row a task of the sort
+    within = F.sum("count").over(Window.partitionBy("run").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    placed = values.withColumn("end", within).join(runs, "run").withColumn("end", F.col("end") + F.col("earlier"))
+    cuts = placed.where(f"(end * {levels}) div {total} > ((end - count) * {levels}) div {total} and end < {total}")
+    return [r["value"] for r in cuts.select("value").collect()]
+
+
+def curve_position(rows: DataFrame, dimensions: list[str], bits: int = 4) -> Column:
+    """Each row's position on the curve; every dimension is cut into up to 2**bits levels of about equal numbers of rows.
+
+    Equal values share a level. Nulls and not-a-numbers are on the lowest one.
     """
-    numbers = [F.nanvl(_as_number(rows, name), F.lit(None).cast("double")) for name in dimensions]
-    parts = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = rows.agg(*[F.percentile_approx(x, parts, 1000).alias(str(i)) for i, x in enumerate(numbers)]).first()
-    levels = []
-    for x, bounds in zip(numbers, cuts):
-        above = [F.when(x > b, 1).otherwise(0) for b in sorted(set(bounds or []))]
-        levels.append(sum(above, F.lit(0)))
-    return rows.withColumn("curve", hilbert_index(levels, bits))
+    levels = 1 << bits
+    text = [name for name in dimensions if rows.schema[name].dataType.simpleString() == "string"]
+    numbers = {name: F.nanvl(F.col(f"`{name}`").cast("double"), F.lit(None).cast("double")) for name in dimensions if name not in text}
+    parts = [k / levels for k in range(1, levels)]
+    cuts = {name: _text_cuts(rows, name, levels) for name in text}
+    if numbers:
+        found = rows.agg(*[F.percentile_approx(x, parts, 1000).alias(str(i)) for i, x in enumerate(numbers.values())]).first()
+        cuts |= dict(zip(numbers, found))
+    places = []
+    for name in dimensions:
+        above = [F.when(numbers.get(name, F.col(f"`{name}`")) > cut, 1).otherwise(0) for cut in sorted(set(cuts[name] or []))]
+        places.append(sum(above, F.lit(0)))
+    return hilbert_index(places, bits)
 
 
 def shard_along_curve(rows: DataFrame, key: str, dimensions: list[str], shards: int, bits: int = 4) -> DataFrame:
@@ -81,19 +99,23 @@ def shard_along_curve(rows: DataFrame, key: str, dimensions: list[str], shards:
     Shards follow the curve and their row counts differ by one at most. Rows of
     one cell are ordered by the hash of ``key``, so a cell with many rows is
     numbered by many tasks. Give a stored table: it is read several times.
-    Repeated rows each get a slot.
+    Repeated rows each get a slot. Columns of ``rows`` named ``shard`` or
+    ``slot`` are replaced, all others are kept.
     """
-    placed = stored(curve_positions(rows, dimensions, bits), "curve")
+    whole = F.struct(*[F.col(f"`{name}`") for name in rows.columns]).alias("row")
+    placed = stored(rows.select(whole, curve_position(rows, dimensions, bits).alias("curve")), "curve")
+    own_key = F.col("row")[key]
     cells = placed.groupBy("curve").agg(F.count("*").alias("in_cell"))
     total = placed.count()
     # At most 2**(bits * dimensions) cells and about a thousand more parts.
     cells = F.broadcast(cells.select("curve", F.ceil(F.col("in_cell") * 1000 / max(total, 1)).alias("parts")))
-    placed = placed.join(cells, "curve").withColumn("part", F.pmod(F.xxhash64(key), "parts")).drop("parts")
+    placed = placed.join(cells, "curve").withColumn("part", F.pmod(F.xxhash64(own_key), "parts")).drop("parts")
     before = Window.orderBy("curve", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("curve", "part").count().select("curve", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    rank = F.row_number().over(Window.partitionBy("curve", "part").orderBy(key)) - 1
+    rank = F.row_number().over(Window.partitionBy("curve", "part").orderBy(own_key)) - 1
     numbered = placed.withColumn("at", rank).join(F.broadcast(starts), ["curve", "part"]).withColumn("at", F.col("at") + F.col("before"))
     numbered = numbered.withColumn("shard", F.expr(f"(at * {shards}L) div {max(total, 1)}").cast("int"))
     # The shard's first row is the least whole number from shard * total / shards on.
     slot = F.col("at") - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return numbered.withColumn("slot", slot.cast("long")).select(*rows.columns, "shard", "slot")
+    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
+    return numbered.select(*kept, "shard", slot.cast("long").alias("slot"))

@@ -48,6 +48,24 @@ def test_shards_are_even_with_nulls_and_one_common_value(spark):
     assert hilbert.shard_along_curve(rows.where("false"), "id", ["s", "v"], 7).isEmpty()
 
 
+def test_shards_keep_sources_with_a_long_common_start_apart(spark):
+    sources = [f"https://crawl.example/{c}" for c in "abcd"]
+    rows = spark.createDataFrame([(i, sources[i % 4], i, -i, "old") for i in range(160)], "id long, source string, part int, curve int, Shard string")
+    out = hilbert.shard_along_curve(rows, "id", ["source"], 4)
+    assert out.columns == ["id", "source", "part", "curve", "shard", "slot"]
+    found = out.collect()
+    assert all((r["part"], r["curve"]) == (r["id"], -r["id"]) for r in found)
+    assert {(r["shard"], r["source"]) for r in found} == set(enumerate(sources))
+
+
+def test_text_is_cut_into_even_levels(spark):
+    values = [f"{i:03d}" for i in range(100)] + ["050"] * 100 + [None] * 5
+    table = spark.createDataFrame([(v,) for v in values], "v string").repartition(5)
+    # Of 200 rows, the 50th is "049" and the 100th and 150th are copies of "050".
+    assert sorted(hilbert._text_cuts(table, "v", 4)) == ["049", "050"]
+    assert hilbert._text_cuts(table.where("v is null"), "v", 4) == []
+
+
 def test_url_rules(spark):
     urls = ["http://a.Example.org/es/1", "http://example.org/en/12?x", "http://x.org/", "http://notexample.org/en/1", "http://x.org?q", None, "plain", "http://b.com/de/x#y", "http://net/"]
     pages = spark.createDataFrame([(i, u, "r") for i, u in enumerate(urls)], "page_id long, url string, rule string")
@@ -76,6 +94,21 @@ def test_preferences_share_the_common_start(spark):
     assert rows[1]["rejected"].startswith("<|assistant|>\nGo") and rows[2]["prompt"] == "" and rows[2]["rejected"] == ""
 
 
+def test_long_common_start_and_repeated_turns(spark):
+    # Made-up chat turns.
+    common = [(7, i, "user" if i % 2 == 0 else "assistant", f"turn {i} " + "word " * 200) for i in range(300)]
+    common.insert(4, common[3])
+    schema = "pair_id long, turn long, role string, text string"
+    chosen = spark.createDataFrame([*common, (7, 300, "user", "Why?"), (7, 301, "assistant", "So")], schema)
+    rejected = spark.createDataFrame([*common, (7, 300, "user", "Why?"), (7, 301, "assistant", "No"), (7, 302, "user", "Oh")], schema)
+    (row,) = preferences.as_examples(preferences.format_turns(chosen, rejected)).collect()
+    written = [f"<|{role}|>\n{text}<|end|>\n" for _, _, role, text in common]
+    assert row["prompt"] == "".join(written) + "<|user|>\nWhy?<|end|>\n"
+    assert (row["chosen"], row["rejected"]) == ("<|assistant|>\nSo<|end|>\n", "<|assistant|>\nNo<|end|>\n<|user|>\nOh<|end|>\n")
+    assert [row["rejected"][s["start"] : s["end"]] for s in row["rejected_spans"]] == ["No<|end|>\n"]
+    assert preferences.as_examples(preferences.format_turns(chosen.where("false"), rejected.where("false"))).isEmpty()
+
+
 def test_passages_equal_brute_force(spark):
     rng = random.Random(4)
     words = lambda n: [rng.choice("abcdefghijklmnop") * rng.randint(1, 2) for _ in range(n)]
