@@ -61,6 +61,10 @@ class Inputs:
     def industry_classes(self) -> DataFrame:
         return tables.industry_classes(self.spark, self.base_dir)
 
+    @cached_property
+    def distributions(self) -> DataFrame:
+        return tables.distributions(self.spark, self.base_dir)
+
     # cleaning
     @cached_property
     def discovered(self) -> DataFrame:

@@ -17,6 +17,7 @@ TRADE_CELLS = "trade_cells"
 WORKBOOK_FILES = "workbook_files"
 CAPCHG_CELLS = "capchg_cells"
 CAPCHG_FEED = "capchg_feed"
+DISTRIBUTIONS = "distributions"
 STOCK_INDUSTRY = "stock_industry"
 INDUSTRY_CLASSES = "industry_classes"
 
@@ -48,6 +49,11 @@ def capchg_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CAPCHG_FEED)
 
 
+def distributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Notices of cash dividends and bonus shares."""
+    return read_table(spark, base_dir, DISTRIBUTIONS)
+
+
 def stock_industry(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, STOCK_INDUSTRY)
 

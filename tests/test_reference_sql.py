@@ -14,7 +14,7 @@ import pytest
 
 from compare import diff, duck
 
-PLAN_MODULES = ("ingest", "panel", "returns", "cross_section", "industry", "characteristics")
+PLAN_MODULES = ("ingest", "panel", "returns", "cross_section", "industry", "characteristics", "strategies")
 
 
 def _pairs():
