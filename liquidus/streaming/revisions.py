@@ -5,116 +5,83 @@ the row of the same stock and day in the latest earlier file (its greatest
 row number if that file has several). A row whose price, volume or money
 differs from its predecessor's is a revision.
 
-The streaming form is a custom stateful operator: rows are grouped by
-(stock, trade_date), and the state of a key is the values of the last rows of
-its two latest files. A micro-batch only touches the keys it carries, and within
-a key only the rows of the files landing in that batch. The batch form
-computes the same alerts from a whole table with one aggregate and one
-window over files per key.
+Each micro-batch first adds the last row of every stock, day and file to a log
+by month. Its own rows are then compared with the file before theirs in that log,
+of which only the months in the batch are read. A stock and day with very many
+rows is thus reduced to one row a file before it is brought together.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from liquidus.operators import cleaning
+from liquidus.streaming.commits import read_committed, write_batch
 from liquidus.streaming.trade_stream import classified_stream
 
-# Send this module's functions to Python workers by value, so executors run
-# them without the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ALERT_COLUMNS = ("path", "row_no", "stock", "trade_date", "volume", "amount", "prev_volume", "prev_amount")
 ALERT_SCHEMA = (
     "path string, row_no long, stock string, trade_date date, volume double, amount double, "
     "prev_volume double, prev_amount double"
 )
-# The latest file with its last row's values, and those of the file before it.
-STATE_SCHEMA = (
-    "path string, price double, volume double, amount double, "
-    "prev_price double, prev_volume double, prev_amount double"
+LAST_ROWS_SCHEMA = (
+    "stock string, trade_date date, loaded_at timestamp_ntz, path string, row_no long, "
+    "price double, volume double, amount double, yearmon int"
 )
+_FILE = ("stock", "trade_date", "loaded_at", "path")
+_LAST = ("row_no", "price", "volume", "amount")
+
+
+def last_rows(rows: DataFrame) -> DataFrame:
+    """The row with the greatest number of each stock, day and file, with its month."""
+    last = rows.groupBy(*_FILE, "yearmon").agg(F.max(F.struct(*_LAST)).alias("last"))
+    return last.select(*_FILE, "last.*", "yearmon")
 
 
-def _alerts_for_key(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["loaded_at", "path", "row_no"], kind="stable")
-    path, last, before = None, None, None
-    if state.exists:
-        path, *values = state.get
-        last, before = tuple(values[:3]), None if pd.isna(values[3]) else tuple(values[3:])
-    found = []
-    for (_, new_path), file_rows in rows.groupby(["loaded_at", "path"], sort=True):
-        if new_path != path:  # else the rest of a file that is split over micro-batches
-            path, before = new_path, last
-        if before is not None:
-            price, volume, amount = before
-            hit = file_rows[(file_rows["price"] != price) | (file_rows["volume"] != volume) | (file_rows["amount"] != amount)]
-            if len(hit):
-                found.append(hit.assign(prev_volume=volume, prev_amount=amount))
-        end = file_rows.iloc[-1]
-        last = (float(end["price"]), float(end["volume"]), float(end["amount"]))
-    state.update((path, *last, *(before or [float("nan")] * 3)))
-    if found:
-        yield pd.concat(found, ignore_index=True)[list(ALERT_COLUMNS)]
-
-
-def revision_stream(valid: DataFrame) -> DataFrame:
-    """Stream of revision alerts from a stream of valid trade rows with ``loaded_at``."""
-    rows = valid.select("stock", "trade_date", "path", "row_no", "loaded_at", "price", "volume", "amount")
-    return rows.groupBy("stock", "trade_date").applyInPandasWithState(
-        _alerts_for_key, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def revision_alerts(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """The ``rows`` that differ from the file before theirs; ``ends`` holds the :func:`last_rows` of all files so far."""
+    in_order = Window.partitionBy("stock", "trade_date").orderBy("loaded_at", "path")
+    before = F.lag(F.struct("price", "volume", "amount")).over(in_order)
+    files = ends.select(*_FILE, before.alias("prev")).where("prev is not null")
+    changed = F.lit(False)
+    for c in ("price", "volume", "amount"):
+        changed = changed | (F.col(c) != F.col(f"prev.{c}"))
+    return rows.join(files, list(_FILE)).where(changed).select(
+        "path", "row_no", "stock", "trade_date", "volume", "amount",
+        F.col("prev.volume").alias("prev_volume"), F.col("prev.amount").alias("prev_amount"),
     )
 
 
+def revision_alerts_batch(valid: DataFrame) -> DataFrame:
+    """The alerts over a whole table of valid rows (with ``loaded_at``)."""
+    return revision_alerts(valid, last_rows(valid))
+
+
+def _alert(rows: DataFrame, batch_id: int, out_dir: str) -> None:
+    spark, log = rows.sparkSession, os.path.join(out_dir, "revision_log")
+    rows.persist()
+    write_batch(last_rows(rows), log, batch_id, lambda df, path: df.write.partitionBy("yearmon").parquet(path))
+    months = [r["yearmon"] for r in rows.select("yearmon").distinct().collect()]  # one number a month
+    seen = read_committed(spark, log, LAST_ROWS_SCHEMA).where((F.col("batch_id") <= batch_id) & F.col("yearmon").isin(months))
+    # The parts of a file that is split over batches count as one.
+    write_batch(revision_alerts(rows, last_rows(seen)), os.path.join(out_dir, "revision_alerts"), batch_id)
+    rows.unpersist()
+
+
 def start_revision_alerts(cells: DataFrame, out_dir: str, checkpoint_dir: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Append revision alerts of landing files to ``out_dir/revision_alerts``."""
-    valid = cleaning.valid_trades(classified_stream(cells))
-    writer = (
-        revision_stream(valid).writeStream.format("parquet").outputMode("append")
-        .option("path", os.path.join(out_dir, "revision_alerts"))
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "revision_alerts"))
+    """Write revision alerts of landing files to ``out_dir/revision_alerts``, each once."""
+    valid = cleaning.valid_trades(classified_stream(cells)).select(*_FILE, *_LAST, "yearmon")
+    writer = valid.writeStream.foreachBatch(lambda batch, batch_id: _alert(batch, batch_id, out_dir)).option(
+        "checkpointLocation", os.path.join(checkpoint_dir, "revision_alerts")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_revision_alerts(spark, out_dir: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(os.path.join(out_dir, "revision_alerts"))
-
-
-def revision_alerts_batch(valid: DataFrame) -> DataFrame:
-    """The same alerts over a whole table of valid rows (with ``loaded_at``).
-
-    Each file is first reduced to its last row per key (an aggregate that
-    combines map-side), the predecessor file comes from a lag over files
-    per key, and the rows are joined back to their file's predecessor.
-    """
-    keys = ["stock", "trade_date"]
-    per_file = valid.groupBy(*keys, "loaded_at", "path").agg(
-        F.max_by(F.struct("price", "volume", "amount"), "row_no").alias("last")
-    )
-    w = Window.partitionBy(*keys).orderBy("loaded_at", "path")
-    prev = per_file.select(*keys, "loaded_at", "path", F.lag("last").over(w).alias("prev")).where(
-        F.col("prev").isNotNull()
-    )
-    joined = valid.join(prev, [*keys, "loaded_at", "path"])
-    changed = (
-        (F.col("price") != F.col("prev.price")) | (F.col("volume") != F.col("prev.volume"))
-        | (F.col("amount") != F.col("prev.amount"))
-    )
-    return joined.where(changed).select(
-        "path", "row_no", "stock", "trade_date", "volume", "amount",
-        F.col("prev.volume").alias("prev_volume"), F.col("prev.amount").alias("prev_amount"),
-    )
+def read_revision_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_committed(spark, os.path.join(out_dir, "revision_alerts"), ALERT_SCHEMA).drop("batch_id")

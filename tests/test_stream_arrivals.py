@@ -49,3 +49,16 @@ def test_rest_of_a_split_file_is_no_revision_of_its_own_start(spark, tmp_path):
         run(spark, revisions.start_revision_alerts, base)
     alerts = revisions.read_revision_alerts(spark, f"{base}/out").collect()
     assert [(r["path"], r["volume"], r["prev_volume"]) for r in alerts] == [("LT_2.xlsx", 3.0, 2.0)]
+
+
+def test_alerts_of_a_batch_that_ran_before_are_written_once(spark, tmp_path):
+    base = str(tmp_path)
+    land(spark, f"{base}/landing", [("LT_1.xlsx", n, "000001", "2020-01-06", str(n), "2020-02-03") for n in (2, 3)])
+    run(spark, revisions.start_revision_alerts, base)
+    land(spark, f"{base}/landing", [("LT_2.xlsx", 2, "000001", "2020-01-06", "3", "2020-02-04"), ("LT_2.xlsx", 3, "000001", "2020-01-06", "5", "2020-02-04"), ("LT_3.xlsx", 2, "000001", "2020-01-06", "3", "2020-02-05")])
+    run(spark, revisions.start_revision_alerts, base)
+    # A second start without the stream's own progress sends all files again, as one batch with a number already done.
+    started = revisions.start_revision_alerts(trade_stream.read_landing(spark, f"{base}/landing"), f"{base}/out", f"{base}/lost")
+    started.awaitTermination()
+    alerts = revisions.read_revision_alerts(spark, f"{base}/out").collect()
+    assert sorted((r["path"], r["volume"], r["prev_volume"]) for r in alerts) == [("LT_2.xlsx", 5.0, 3.0), ("LT_3.xlsx", 3.0, 5.0)]
