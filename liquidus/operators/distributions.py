@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liquidus.session import brought_together
+
 
 def valid_notices(notices: DataFrame) -> DataFrame:
     """(stock, exdt, cash, bonus): the last notice of each stock and ex-date, per share held.
@@ -39,7 +41,7 @@ def adjusted_prices(days: DataFrame, notices: DataFrame) -> DataFrame:
     due = valid_notices(notices).select("stock", F.col("exdt").cast("date").alias("day"), F.lit(None).cast("double").alias("price"), "cash", "bonus")
     latest_first = Window.partitionBy("stock").orderBy(F.desc("day"), F.desc_nulls_last("price"))
     effective = F.min(F.when(F.col("price").isNotNull(), F.col("day"))).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
-    rows = priced.unionByName(due).withColumn("trade_date", effective).where("trade_date is not null")
+    rows = brought_together(priced.unionByName(due), "stock").withColumn("trade_date", effective).where("trade_date is not null")
     rows = rows.groupBy("stock", "trade_date").agg(F.max("price").alias("price"), F.sum("cash").alias("cash"), F.sum("bonus").alias("bonus"))
 
     backwards = Window.partitionBy("stock").orderBy(F.desc("trade_date"))

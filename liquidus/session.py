@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -65,6 +65,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def brought_together(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with equal ``keys`` in one place, in as many parts as the session has shuffle partitions.
+
+    Without a number Spark merges parts by their compressed size. Daily rows take
+    several times that in a task's sorts, so its memory would grow with the data.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint folder for one job's output."""
     base = ensure_checkpoint_dir(spark)
