@@ -5,10 +5,10 @@ files downloaded twice, and re-exports with revised values that land later.
 The kept row is the one from the most recently landed file (ties: greatest
 path, then greatest row number), so a revision replaces what it revises.
 
-Both operators are aggregates keyed by (stock, trade_date). A stock that sits
-in many workbooks makes that key hot, so neither uses a window over the raw
-rows: ``max_by`` and the counts are combined map-side before the shuffle,
-leaving one partial row per key and task.
+The kept row is picked after the rows of each stock and month have been brought
+together. Few days have copies, so picking within each task first would sort
+everything that the task reads and still send nearly all of it. A stock that
+sits in many workbooks is spread over its months.
 """
 
 from __future__ import annotations
@@ -17,16 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liquidus.operators.factors import mergeable_sums
+from liquidus.session import brought_together
 
-_KEPT = ("price", "volume", "amount", "trdsta", "path", "row_no", "yearmon", "loaded_at")
+_KEPT = ("price", "volume", "amount", "trdsta", "path", "row_no", "loaded_at")
+_DAY = ("stock", "yearmon", "trade_date")
+
+
+def _by_month(trades: DataFrame) -> DataFrame:
+    """The rows of a stock and month in one place, where figures by day and by month need no further shuffle."""
+    return brought_together(trades, "stock", "yearmon")
 
 
 def latest_trade_per_day(trades: DataFrame) -> DataFrame:
     """(stock, trade_date, price, volume, amount, trdsta, path, row_no, yearmon, loaded_at)."""
-    picked = trades.groupBy("stock", "trade_date").agg(
+    picked = _by_month(trades).groupBy(*_DAY).agg(
         F.max_by(F.struct(*_KEPT), F.struct("loaded_at", "path", "row_no")).alias("r")
     )
-    return picked.select("stock", "trade_date", *[F.col(f"r.{c}").alias(c) for c in _KEPT])
+    return picked.select("*", "r.*").select("stock", "trade_date", *_KEPT[:-1], "yearmon", "loaded_at")
 
 
 def stock_days(trades: DataFrame) -> DataFrame:
@@ -37,7 +44,7 @@ def stock_days(trades: DataFrame) -> DataFrame:
     :func:`liquidus.operators.factors.merge_sums`.
     """
     kept = F.max_by(F.struct("price", "volume", "amount"), F.struct("loaded_at", "path", "row_no"))
-    days = trades.groupBy("stock", "trade_date").agg(F.min("yearmon").alias("yearmon"), kept.alias("r"), *mergeable_sums())
+    days = _by_month(trades).groupBy(*_DAY).agg(kept.alias("r"), *mergeable_sums())
     return days.select(
         "*", F.col("r.price").alias("price"), F.col("r.volume").alias("day_volume"), F.col("r.amount").alias("day_amount")
     ).drop("r")

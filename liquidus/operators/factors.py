@@ -61,29 +61,43 @@ def mergeable_sums() -> list[Column]:
 
 
 def merge_sums(partials: DataFrame) -> DataFrame:
-    """One row of :func:`mergeable_sums` per (stock, yearmon) from several.
+    """One row of :func:`mergeable_sums` per (stock, yearmon) from several."""
+    return _with_month_means(partials).groupBy("stock", "yearmon").agg(*[c.alias(name) for name, c in _merged_sums().items()])
+
+
+def with_month_sums(days: DataFrame) -> DataFrame:
+    """Add ``month``: on a stock's last day of each month what :func:`merge_sums` gives for it, NULL on other days.
+
+    ``days`` has one row of :func:`mergeable_sums` per stock and day.
+    """
+    month = Window.partitionBy("stock", "yearmon")
+    last = F.max("trade_date").over(month) == F.col("trade_date")
+    sums = F.struct(*[c.over(month).alias(name) for name, c in _merged_sums().items()])
+    return _with_month_means(days).withColumn("month", F.when(last, sums)).drop("mu_v", "mu_a")
+
+
+def _with_month_means(partials: DataFrame) -> DataFrame:
+    month = Window.partitionBy("stock", "yearmon")
+    n_all = F.sum("n_rows").over(month)
+    return partials.withColumns({
+        "mu_v": F.sum(F.col("n_rows") * F.col("mean_volume")).over(month) / n_all,
+        "mu_a": F.sum(F.col("n_rows") * F.col("mean_amount")).over(month) / n_all,
+    })
+
+
+def _merged_sums() -> dict[str, Column]:
+    """Aggregates that add up the parts of a month.
 
     Squared deviations add up after moving each part's mean to the month's:
     M2 = sum(M2_i + n_i (mean_i - mean)^2).
     """
-    key = Window.partitionBy("stock", "yearmon")
-    n_all = F.sum("n_rows").over(key)
-    d = partials.select(
-        "stock", "yearmon", "n_rows", "volume", "amount", "zero_rows",
-        "mean_volume", "m2_volume", "mean_amount", "m2_amount",
-        (F.sum(F.col("n_rows") * F.col("mean_volume")).over(key) / n_all).alias("mu_v"),
-        (F.sum(F.col("n_rows") * F.col("mean_amount")).over(key) / n_all).alias("mu_a"),
-    )
-    return d.groupBy("stock", "yearmon").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("volume").alias("volume"),
-        F.sum("amount").alias("amount"),
-        F.sum("zero_rows").alias("zero_rows"),
-        F.max("mu_a").alias("mean_amount"),
-        F.sum(F.col("m2_amount") + F.col("n_rows") * (F.col("mean_amount") - F.col("mu_a")) ** 2).alias("m2_amount"),
-        F.max("mu_v").alias("mean_volume"),
-        F.sum(F.col("m2_volume") + F.col("n_rows") * (F.col("mean_volume") - F.col("mu_v")) ** 2).alias("m2_volume"),
-    )
+    return {
+        **{c: F.sum(c) for c in ("n_rows", "volume", "amount", "zero_rows")},
+        "mean_amount": F.max("mu_a"),
+        "m2_amount": F.sum(F.col("m2_amount") + F.col("n_rows") * (F.col("mean_amount") - F.col("mu_a")) ** 2),
+        "mean_volume": F.max("mu_v"),
+        "m2_volume": F.sum(F.col("m2_volume") + F.col("n_rows") * (F.col("mean_volume") - F.col("mu_v")) ** 2),
+    }
 
 
 def monthly_figures(sums: DataFrame) -> DataFrame:

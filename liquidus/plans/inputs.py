@@ -183,25 +183,26 @@ class DayInputs(Inputs):
     """Inputs for queries that need daily and monthly figures of the trades.
 
     Both come from one table with a row per stock and day, written when first
-    used, so the cells are read and cleaned once.
+    used, so the cells are read and cleaned once. The last day of each month
+    carries the month's sums.
     """
 
     @cached_property
     def stock_days(self) -> DataFrame:
         path = scratch_path(self.spark, "stock_days")
-        days = dedup.stock_days(self.trades)
+        days = factors.with_month_sums(dedup.stock_days(self.trades)).select(
+            "stock", "trade_date", "yearmon", "price", F.col("day_volume").alias("volume"), F.col("day_amount").alias("amount"), "month"
+        )
         days.write.parquet(path)
         return self.spark.read.schema(days.schema).parquet(path)
 
     @cached_property
     def latest_days(self) -> DataFrame:
-        return self.stock_days.select(
-            "stock", "trade_date", "yearmon", "price", F.col("day_volume").alias("volume"), F.col("day_amount").alias("amount")
-        )
+        return self.stock_days.drop("month")
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return factors.monthly_figures(factors.merge_sums(self.stock_days))
+        return factors.monthly_figures(self.stock_days.where("month is not null").select("stock", "yearmon", "month.*"))
 
     @cached_property
     def calendar_axis(self) -> DataFrame:
