@@ -36,8 +36,11 @@ _LAST = ("row_no", "price", "volume", "amount")
 
 
 def last_rows(rows: DataFrame) -> DataFrame:
-    """The row with the greatest number of each stock, day and file, with its month."""
-    last = rows.groupBy(*_FILE, "yearmon").agg(F.max(F.struct(*_LAST)).alias("last"))
+    """The row with the greatest number of each stock, day and file, with its month.
+
+    Rows are brought together by stock and day, as :func:`revision_alerts` needs them, so that they move once.
+    """
+    last = rows.repartition("stock", "trade_date").groupBy(*_FILE, "yearmon").agg(F.max(F.struct(*_LAST)).alias("last"))
     return last.select(*_FILE, "last.*", "yearmon")
 
 

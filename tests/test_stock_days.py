@@ -5,8 +5,11 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from liquidus.operators import dedup, distributions, factors
+from liquidus.streaming import revisions
 
 ROWS = "stock string, trade_date date, yearmon int, price double, volume double, amount double, trdsta string, path string, row_no long, loaded_at timestamp_ntz"
 
@@ -46,3 +49,8 @@ def test_sorts_run_in_as_many_parts_as_the_session_asks_for(spark, trades):
     prices = distributions.adjusted_prices(trades.select("stock", "trade_date", "price").distinct(), notices)
     for df in (dedup.latest_trade_per_day(trades), dedup.stock_days(trades), prices):
         assert "REPARTITION_BY_NUM" in shuffles(df)[0]
+
+
+def test_last_rows_of_files_are_compared_where_they_were_picked(trades):
+    in_order = Window.partitionBy("stock", "trade_date").orderBy("loaded_at", "path")
+    assert len(shuffles(revisions.last_rows(trades).withColumn("before", F.lag("volume").over(in_order)))) == 1
