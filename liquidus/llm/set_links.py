@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liquidus.llm.shingles import shingle_set
@@ -65,11 +65,14 @@ def close_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> Iterator[tup
             yield best
 
 
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(1 << _FILTER_BITS))
+
+
 def _possible(values: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A test that no value of the one column fails and most others do; it takes 2 MB whatever the number of values."""
     name = values.columns[0]
-    slot = F.pmod(F.xxhash64(name), F.lit(1 << _FILTER_BITS))
-    words = values.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+    words = values.select(_slot(name).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
     words = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow().to_pandas()
     table = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"]
@@ -77,17 +80,6 @@ def _possible(values: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return lambda slots: (shared.value[slots >> 6] >> (slots & 63)) & 1 == 1
 
 
-def where_possible(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """Leave out most rows whose ``column`` is not in ``values``, without moving any."""
-    test = _possible(values)
-
-    @F.pandas_udf("boolean")
-    def keep(slots: pd.Series) -> pd.Series:
-        return pd.Series(test(slots.to_numpy(np.int64)))
-
-    return rows.where(keep(F.pmod(F.xxhash64(column), F.lit(1 << _FILTER_BITS))))
-
-
 def beside(rows: DataFrame, columns: list[str], pairs: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the columns that ``rows`` hold for either doc_id, ending in _a and _b."""
     for end in ("a", "b"):
@@ -95,6 +87,22 @@ def beside(rows: DataFrame, columns: list[str], pairs: DataFrame) -> DataFrame:
     return pairs
 
 
+def _shingle_sets(documents: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """doc_id and set of all documents in ``pairs`` (a, b), and of a few others.
+
+    One Python worker for each task both leaves documents out and hashes the rest; a second would take as much memory again.
+    """
+    needed = _possible(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[needed(batch["slot"].to_numpy(np.int64))]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "set": [shingle_set(x, words).tobytes() for x in batch["text"]]})
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return texts_of(documents).withColumn("slot", _slot("doc_id")).mapInPandas(sets, f"doc_id {id_type}, set binary")
+
+
 def confirmed_links(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """root_a and root_b of the pairs (a, b) whose similarity reaches ``percent``. ``pairs`` must be a stored table."""
 
@@ -107,12 +115,5 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame, words: int, percent:
             found.append(bool(similar((both[1:] == both[:-1]).sum(), len(x), len(y), percent)))
         return pd.Series(found, dtype=bool)
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "set": [shingle_set(x, words).tobytes() for x in batch["text"]]})
-
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = where_possible(texts_of(documents), "doc_id", ends)
-    arrays = stored(texts.mapInPandas(sets, f"doc_id {id_type}, set binary"), "shingles")
+    arrays = stored(_shingle_sets(documents, pairs, words), "shingles")
     return stored(beside(arrays, ["set"], pairs).where(linked("set_a", "set_b")).select("root_a", "root_b"), "links")

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from liquidus.llm import chosen_paths, hard_negatives, shingle_join, spelling
+from liquidus.llm import chosen_paths, hard_negatives, set_links, shingle_join, spelling
 
 
 def shingles(text, words):
@@ -143,3 +143,11 @@ def test_few_cells_are_visited_where_bounds_are_tight(spark):
     index, _ = hard_negatives.build_index(table, 1800, 8)
     bounds = [bound for _, bound in index.cells(hard_negatives.np.array([2900.0, 2900.0]))]
     assert bounds == sorted(bounds, reverse=True) and len(bounds) == index.filled.sum() > 50
+
+
+def test_shingle_sets_take_one_python_worker_for_each_task(spark):
+    documents = spark.createDataFrame([(1, "a b c"), (2, "b c d"), (3, None)], "doc_id long, text string")
+    found = set_links._shingle_sets(documents, spark.createDataFrame([(1, 3)], "a long, b long"), 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1 and "EvalPython" not in plan
+    assert {r["doc_id"]: len(r["set"]) // 8 for r in found.collect()} == {1: 2, 3: 0}
