@@ -23,28 +23,32 @@ _KEPT = ("price", "volume", "amount", "trdsta", "path", "row_no", "loaded_at")
 _DAY = ("stock", "yearmon", "trade_date")
 
 
-def _by_month(trades: DataFrame) -> DataFrame:
+def _by_month(trades: DataFrame, n_rows: int) -> DataFrame:
     """The rows of a stock and month in one place, where figures by day and by month need no further shuffle."""
-    return brought_together(trades, "stock", "yearmon")
+    return brought_together(trades, "stock", "yearmon", n_rows=n_rows)
 
 
-def latest_trade_per_day(trades: DataFrame) -> DataFrame:
-    """(stock, trade_date, price, volume, amount, trdsta, path, row_no, yearmon, loaded_at)."""
-    picked = _by_month(trades).groupBy(*_DAY).agg(
+def latest_trade_per_day(trades: DataFrame, n_rows: int = 0) -> DataFrame:
+    """(stock, trade_date, price, volume, amount, trdsta, path, row_no, yearmon, loaded_at).
+
+    ``n_rows``, about how many trades there are, keeps the parts of large tables small.
+    """
+    picked = _by_month(trades, n_rows).groupBy(*_DAY).agg(
         F.max_by(F.struct(*_KEPT), F.struct("loaded_at", "path", "row_no")).alias("r")
     )
     return picked.select("*", "r.*").select("stock", "trade_date", *_KEPT[:-1], "yearmon", "loaded_at")
 
 
-def stock_days(trades: DataFrame) -> DataFrame:
+def stock_days(trades: DataFrame, n_rows: int = 0) -> DataFrame:
     """The figures of both views of a stock's day, from one pass over the rows.
 
     ``price``, ``day_volume`` and ``day_amount`` are those of the kept row. The
     other columns count every copy and merge into monthly figures with
-    :func:`liquidus.operators.factors.merge_sums`.
+    :func:`liquidus.operators.factors.merge_sums`. ``n_rows`` is about how many
+    trades there are.
     """
     kept = F.max_by(F.struct("price", "volume", "amount"), F.struct("loaded_at", "path", "row_no"))
-    days = _by_month(trades).groupBy(*_DAY).agg(kept.alias("r"), *mergeable_sums())
+    days = _by_month(trades, n_rows).groupBy(*_DAY).agg(kept.alias("r"), *mergeable_sums())
     return days.select(
         "*", F.col("r.price").alias("price"), F.col("r.volume").alias("day_volume"), F.col("r.amount").alias("day_amount")
     ).drop("r")

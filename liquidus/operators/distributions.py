@@ -26,7 +26,7 @@ def _price_step(before: Column, cash: Column, bonus: Column) -> Column:
     return F.when(possible, (before - cash) / (before * (1 + bonus))).otherwise(1.0)
 
 
-def adjusted_prices(days: DataFrame, notices: DataFrame) -> DataFrame:
+def adjusted_prices(days: DataFrame, notices: DataFrame, n_rows: int = 0) -> DataFrame:
     """(stock, trade_date, price, factor, adj_price, total_ret) of every day with a price above 0.
 
     A distribution takes effect on the stock's first such day on or after its
@@ -35,13 +35,13 @@ def adjusted_prices(days: DataFrame, notices: DataFrame) -> DataFrame:
 
     Days and notices are laid out together by stock, latest first, so that each
     notice finds its day without a range join. All later steps keep that
-    partitioning. ``days`` has one row per stock and day.
+    partitioning. ``days`` has one row per stock and day, ``n_rows`` in all or about so many.
     """
     priced = days.where(F.col("price") > 0).select("stock", F.col("trade_date").alias("day"), "price", F.lit(0.0).alias("cash"), F.lit(0.0).alias("bonus"))
     due = valid_notices(notices).select("stock", F.col("exdt").cast("date").alias("day"), F.lit(None).cast("double").alias("price"), "cash", "bonus")
     latest_first = Window.partitionBy("stock").orderBy(F.desc("day"), F.desc_nulls_last("price"))
     effective = F.min(F.when(F.col("price").isNotNull(), F.col("day"))).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
-    rows = brought_together(priced.unionByName(due), "stock").withColumn("trade_date", effective).where("trade_date is not null")
+    rows = brought_together(priced.unionByName(due), "stock", n_rows=n_rows).withColumn("trade_date", effective).where("trade_date is not null")
     rows = rows.groupBy("stock", "trade_date").agg(F.max("price").alias("price"), F.sum("cash").alias("cash"), F.sum("bonus").alias("bonus"))
 
     backwards = Window.partitionBy("stock").orderBy(F.desc("trade_date"))

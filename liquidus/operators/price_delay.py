@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liquidus.functions import month_index, yearmon_from_index, yearmon_of
+from liquidus.session import brought_together
 
 # Send this module's functions to Python workers by value, so executors run
 # them without the package installed.
@@ -43,7 +44,7 @@ def _weekly_returns(closes: DataFrame) -> tuple[DataFrame, DataFrame]:
     in_order = Window.orderBy("sunday")  # one row a week
     weeks = closes.select("sunday").distinct().withColumn("week", F.row_number().over(in_order))
     of_stock = Window.partitionBy("stock").orderBy("week")
-    rets = closes.join(F.broadcast(weeks), "sunday").select(
+    rets = brought_together(closes.join(F.broadcast(weeks), "sunday"), "stock", n_rows=closes.count()).select(
         "stock", "week", "sunday",
         F.when(F.lag("week").over(of_stock) == F.col("week") - 1, F.col("close") / F.lag("close").over(of_stock) - 1).alias("ret"),
     ).where("ret is not null")

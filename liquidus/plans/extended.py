@@ -37,7 +37,7 @@ def extended_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "panel_sizes")
     write_factor_panel(cells.where(factors.informative(*factors.FACTORS)).select("stock", "yearmon", size.alias("size")), path)
     sizes = extended.size_within_industry(spark.read.parquet(path), inp.stock_industry, inp.industry_classes)
-    found = extended.extended_factors(sizes, distributions.adjusted_prices(inp.latest_days, inp.distributions), inp.distributions)
+    found = extended.extended_factors(sizes, distributions.adjusted_prices(inp.latest_days, inp.distributions, inp.n_cells), inp.distributions)
     delays = _delays(inp).select("stock", "yearmon", F.col("delay").alias("pricedelay"))
     return found.join(delays, ["stock", "yearmon"], "left").select(
         "stock", "yearmon", "mom6m", "mve_ia", "pricedelay", "dy", "divi", "divo"

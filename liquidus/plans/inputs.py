@@ -43,6 +43,11 @@ class Inputs:
         cells = tables.trade_cells(self.spark, self.base_dir)
         return self._known(cells) if self.known_by else cells
 
+    @cached_property
+    def n_cells(self) -> int:
+        """Rows of the trade cells, which Parquet files state without being read."""
+        return self.trade_cells.count()
+
     @cached_property
     def workbook_files(self) -> DataFrame:
         return tables.workbook_files(self.spark, self.base_dir)
@@ -88,7 +93,7 @@ class Inputs:
 
     @cached_property
     def latest_days(self) -> DataFrame:
-        return dedup.latest_trade_per_day(self.trades)
+        return dedup.latest_trade_per_day(self.trades, self.n_cells)
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -190,7 +195,7 @@ class DayInputs(Inputs):
     @cached_property
     def stock_days(self) -> DataFrame:
         path = scratch_path(self.spark, "stock_days")
-        days = factors.with_month_sums(dedup.stock_days(self.trades)).select(
+        days = factors.with_month_sums(dedup.stock_days(self.trades, self.n_cells)).select(
             "stock", "trade_date", "yearmon", "price", F.col("day_volume").alias("volume"), F.col("day_amount").alias("amount"), "month"
         )
         days.write.parquet(path)

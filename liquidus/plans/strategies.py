@@ -15,14 +15,14 @@ from liquidus.session import scratch_path
 def adjusted_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily prices and returns that count cash dividends and bonus shares."""
     inp = Inputs(spark, base_dir)
-    return distributions.adjusted_prices(inp.latest_days, inp.distributions)
+    return distributions.adjusted_prices(inp.latest_days, inp.distributions, inp.n_cells)
 
 
 def market_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily index of the 300 largest of the more liquid stocks, with dividends."""
     inp = DayInputs(spark, base_dir)
     values = returns.size_factor(inp.latest_days, inp.shares_in_effect)
-    return index.market_index(inp.latest_days, values, distributions.adjusted_prices(inp.latest_days, inp.distributions))
+    return index.market_index(inp.latest_days, values, distributions.adjusted_prices(inp.latest_days, inp.distributions, inp.n_cells))
 
 
 def forecast_backtest(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:

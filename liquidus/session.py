@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+_ROWS_IN_PART = 250_000
 
 
 def build_session(app_name: str = "liquidus", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -65,13 +66,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def brought_together(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` with equal ``keys`` in one place, in as many parts as the session has shuffle partitions.
+def brought_together(rows: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
+    """``rows`` with equal ``keys`` in one place, in at least as many parts as the session has shuffle partitions.
 
     Without a number Spark merges parts by their compressed size. Daily rows take
     several times that in a task's sorts, so its memory would grow with the data.
+    For the same reason large tables need more parts: give their size as ``n_rows``.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(parts, -(-n_rows // _ROWS_IN_PART)), *keys)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -51,6 +51,13 @@ def test_sorts_run_in_as_many_parts_as_the_session_asks_for(spark, trades):
         assert "REPARTITION_BY_NUM" in shuffles(df)[0]
 
 
+def test_large_tables_are_cut_into_more_parts(spark, trades):
+    notices = spark.createDataFrame([], "notice_id long, stkcd string, announced date, exdt date, cash double, bonus double")
+    prices = distributions.adjusted_prices(trades.select("stock", "trade_date", "price").distinct(), notices, 10_000_000)
+    for df in (dedup.latest_trade_per_day(trades, 10_000_000), dedup.stock_days(trades, 10_000_000), prices):
+        assert ", 40), REPARTITION_BY_NUM" in shuffles(df)[0]
+
+
 def test_last_rows_of_files_are_compared_where_they_were_picked(trades):
     in_order = Window.partitionBy("stock", "trade_date").orderBy("loaded_at", "path")
     assert len(shuffles(revisions.last_rows(trades).withColumn("before", F.lag("volume").over(in_order)))) == 1
