@@ -134,7 +134,8 @@ def monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stock_month_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stock-month: rows with copies, and day-level activity after de-duplication."""
-    return dedup.stock_days(Inputs(spark, base_dir).trades).groupBy("stock", "yearmon").agg(
+    inp = Inputs(spark, base_dir)
+    return dedup.stock_days(inp.trades, inp.n_cells).groupBy("stock", "yearmon").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_days"),
         F.count_if(F.col("day_volume") == 0).alias("zero_days"),
