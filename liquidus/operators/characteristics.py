@@ -30,24 +30,43 @@ _SUMS = ("n", "sx", "sy", "sxx", "sxy", "syy")
 _FIGURES = ("close", "retvol", "maxret", "ill", "n_days", "zero_days", "day_volume", *_SUMS, "xmin", "xmax")
 
 
-def with_returns(days: DataFrame) -> DataFrame:
-    """Add ``ret``, the return since the stock's last day with a price; NULL on days without one."""
-    price = F.when(F.col("price") > 0, F.col("price"))
-    before = Window.partitionBy("stock").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    return days.withColumn("ret", price / F.last(price, ignorenulls=True).over(before) - 1)
+def with_price_before(days: DataFrame) -> DataFrame:
+    """Add ``before``, the stock's last price above 0 on an earlier day of the same month; NULL without one."""
+    earlier = Window.partitionBy("stock", "yearmon").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn("before", F.last(F.when(F.col("price") > 0, F.col("price")), ignorenulls=True).over(earlier))
+
+
+def _first_returns(days: DataFrame) -> DataFrame:
+    """(stock, yearmon, trade_date, ret, amount) of each month's first day with a price, from the last price before the month."""
+    months = days.where(F.col("price") > 0).groupBy("stock", "yearmon").agg(
+        F.min("trade_date").alias("trade_date"), F.min_by("price", "trade_date").alias("price"),
+        F.min_by("amount", "trade_date").alias("amount"), F.max_by("price", "trade_date").alias("close"),
+    )
+    before = F.lag("close").over(Window.partitionBy("stock").orderBy("yearmon"))
+    return months.select("stock", "yearmon", "trade_date", (F.col("price") / before - 1).alias("ret"), "amount").where("ret is not null")
 
 
 def month_figures(days: DataFrame) -> DataFrame:
-    """Per stock and month: last close, return statistics, day counts and the sums of a market regression."""
-    days = with_returns(days)
-    market = returns.market_daily_return(days).select("trade_date", "mkt_ret")
+    """Per stock and month: last close, return statistics, day counts and the sums of a market regression.
+
+    ``days`` is read several times, so give a written table, best one of
+    :func:`with_price_before`. Its rows then stay where they are: only the first
+    return of a month reaches into another month, and it is found from one row a
+    month and added as a row of its own, which no day count sees.
+    """
+    if "before" not in days.columns:
+        days = with_price_before(days)
+    within = F.when(F.col("price") > 0, F.col("price") / F.col("before") - 1)
+    rows = days.select("stock", "yearmon", "trade_date", "price", "volume", "amount", within.alias("ret"), F.lit(1).alias("day"))
+    rows = rows.unionByName(_first_returns(days), allowMissingColumns=True)
+    market = returns.market_daily_return(rows).select("trade_date", "mkt_ret")
     x, y = F.when(F.col("ret").isNotNull(), F.col("mkt_ret")), F.col("ret")
-    return days.join(F.broadcast(market), "trade_date", "left").groupBy("stock", "yearmon").agg(
+    return rows.join(F.broadcast(market), "trade_date", "left").groupBy("stock", "yearmon").agg(
         F.max_by("price", F.when(F.col("price") > 0, F.col("trade_date"))).alias("close"),
         F.stddev_samp(y).alias("retvol"),
         F.max(y).alias("maxret"),
         F.avg(F.when(F.col("amount") > 0, F.abs(y) / F.col("amount"))).alias("ill"),
-        F.count(F.lit(1)).alias("n_days"),
+        F.count("day").alias("n_days"),
         F.count_if(F.col("volume") == 0).alias("zero_days"),
         F.sum("volume").alias("day_volume"),
         F.count(y).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),

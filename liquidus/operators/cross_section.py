@@ -103,14 +103,18 @@ def scaled_by_rank(panel: DataFrame, columns: tuple[str, ...], ids: tuple[str, .
     """``ids`` and each column mapped to [-1, 1] by its average rank within the month (NULL stays NULL).
 
     The columns are ranked in long form, so one window serves all of them and
-    its tasks hold one column of one month. ``ids`` must be unique.
+    its tasks hold one column of one month. Stock and month must be unique; the
+    other ``ids`` travel with the first column's rows only.
     """
     wide = panel.select(*ids, *[F.col(c).cast("double").alias(c) for c in columns])
+    keys, others = ["stock", "yearmon"], [c for c in ids if c not in ("stock", "yearmon")]
     long = wide.unpivot(list(ids), list(columns), "column", "value")
+    long = long.withColumns({c: F.when(F.col("column") == columns[0], F.col(c)) for c in others})
     r, n = _average_rank("value", ["yearmon", "column"])
     ranked = long.select(*ids, "column", r.alias("r"), n.alias("n"))
     scaled = F.when(F.col("n") == 1, F.col("r") - 1).otherwise(2.0 * (F.col("r") - 1) / (F.col("n") - 1) - 1)
-    return ranked.groupBy(*ids).agg(*[F.max(F.when(F.col("column") == c, scaled)).alias(c) for c in columns])
+    found = ranked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others], *[F.max(F.when(F.col("column") == c, scaled)).alias(c) for c in columns])
+    return found.select(*ids, *columns)
 
 
 def rank_scaled(panel: DataFrame, factors: tuple[str, ...] = FACTORS) -> DataFrame:

@@ -28,7 +28,7 @@ def _raw_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """All characteristics as measured, per factor panel row."""
     inp = DayInputs(spark, base_dir)
     path = scratch_path(spark, "raw_characteristics")
-    write_factor_panel(ch.raw_characteristics(inp.calendar_spine, inp.monthly, inp.latest_days, inp.changes), path)
+    write_factor_panel(ch.raw_characteristics(inp.calendar_spine, inp.monthly, inp.stock_days, inp.changes), path)
     return ch.with_industry(spark.read.parquet(path), inp.stock_industry, inp.industry_classes)
 
 

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liquidus.operators import calendar, cleaning, cross_section, dedup, factors, industry, returns, shares
+from liquidus.operators import calendar, characteristics, cleaning, cross_section, dedup, factors, industry, returns, shares
 from liquidus.operators import as_coded as coded
 from liquidus.session import scratch_path
 from liquidus.sources import tables
@@ -189,21 +189,21 @@ class DayInputs(Inputs):
 
     Both come from one table with a row per stock and day, written when first
     used, so the cells are read and cleaned once. The last day of each month
-    carries the month's sums.
+    carries the month's sums, and each day the price before it in that month.
     """
 
     @cached_property
     def stock_days(self) -> DataFrame:
         path = scratch_path(self.spark, "stock_days")
-        days = factors.with_month_sums(dedup.stock_days(self.trades, self.n_cells)).select(
-            "stock", "trade_date", "yearmon", "price", F.col("day_volume").alias("volume"), F.col("day_amount").alias("amount"), "month"
+        days = characteristics.with_price_before(factors.with_month_sums(dedup.stock_days(self.trades, self.n_cells))).select(
+            "stock", "trade_date", "yearmon", "price", F.col("day_volume").alias("volume"), F.col("day_amount").alias("amount"), "before", "month"
         )
         days.write.parquet(path)
         return self.spark.read.schema(days.schema).parquet(path)
 
     @cached_property
     def latest_days(self) -> DataFrame:
-        return self.stock_days.drop("month")
+        return self.stock_days.drop("before", "month")
 
     @cached_property
     def monthly(self) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from liquidus.operators import dedup, distributions, factors
+from liquidus.operators import characteristics, dedup, distributions, factors
 from liquidus.streaming import revisions
 
 ROWS = "stock string, trade_date date, yearmon int, price double, volume double, amount double, trdsta string, path string, row_no long, loaded_at timestamp_ntz"
@@ -61,3 +62,13 @@ def test_large_tables_are_cut_into_more_parts(spark, trades):
 def test_last_rows_of_files_are_compared_where_they_were_picked(trades):
     in_order = Window.partitionBy("stock", "trade_date").orderBy("loaded_at", "path")
     assert len(shuffles(revisions.last_rows(trades).withColumn("before", F.lag("volume").over(in_order)))) == 1
+
+
+def test_month_figures_need_no_daily_rows_in_order_of_a_whole_stock(spark, trades, tmp_path):
+    days = dedup.latest_trade_per_day(trades)
+    characteristics.with_price_before(days).write.parquet(str(tmp_path / "days"))
+    figures = characteristics.month_figures(spark.read.parquet(str(tmp_path / "days")))
+    plan = figures._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and not re.search(r"Sort \[stock#\d+ ASC NULLS FIRST, trade_date", plan)
+    found = {(r["stock"], r["yearmon"]): (r["n_days"], r["n"]) for r in figures.collect()}
+    assert found == {("a", 202001): (2, 1), ("a", 202002): (1, 1), ("b", 202001): (1, 0)}
