@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from liquidus.functions import ln_positive, ratio_or_null
 from liquidus.operators import cross_section, factors, returns
-from liquidus.operators.industry import industry_as_of
 
 FURTHER_FACTORS = ("chmom", "mom36m", "chcsho", "indmom")
 CHARACTERISTICS = (
@@ -116,15 +115,14 @@ def raw_characteristics(spine: DataFrame, monthly: DataFrame, days: DataFrame, c
     )
 
 
-def with_industry(panel: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add ``section`` and ``indmom``, the mean ``mom12m`` of the month's stocks in the same industry class.
+def with_industry_momentum(panel: DataFrame) -> DataFrame:
+    """Add ``indmom``, the mean ``mom12m`` of the month's stocks in the same industry class; drops ``indcd``.
 
-    ``panel`` is read twice, so give a written table.
+    ``panel`` is read twice, so give a written table. Its rows stay where they
+    are, as there is only one mean for each month and class.
     """
-    classified = industry_as_of(panel, links, classes)
-    peers = Window.partitionBy("yearmon", "indcd")
-    mean = F.when(F.col("indcd").isNotNull(), F.avg("mom12m").over(peers))
-    return panel.join(classified, ["stock", "yearmon"]).withColumn("indmom", mean).drop("indcd")
+    means = panel.where("indcd is not null").groupBy("yearmon", "indcd").agg(F.avg("mom12m").alias("indmom"))
+    return panel.join(F.broadcast(means), ["yearmon", "indcd"], "left").drop("indcd")
 
 
 def scaled_characteristics(panel: DataFrame) -> DataFrame:

@@ -104,16 +104,20 @@ def scaled_by_rank(panel: DataFrame, columns: tuple[str, ...], ids: tuple[str, .
 
     The columns are ranked in long form, so one window serves all of them and
     its tasks hold one column of one month. Stock and month must be unique; the
-    other ``ids`` travel with the first column's rows only.
+    other ``ids`` travel with the first column's rows only. Ranks go back to their
+    stock as single values, which takes less than rows of partly filled columns,
+    and the result lies together by stock.
     """
-    wide = panel.select(*ids, *[F.col(c).cast("double").alias(c) for c in columns])
     keys, others = ["stock", "yearmon"], [c for c in ids if c not in ("stock", "yearmon")]
-    long = wide.unpivot(list(ids), list(columns), "column", "value")
-    long = long.withColumns({c: F.when(F.col("column") == columns[0], F.col(c)) for c in others})
+    values = F.array(*[F.col(c).cast("double") for c in columns])
+    long = panel.select(*ids, F.posexplode(values).alias("column", "value")).where((F.col("column") == 0) | F.col("value").isNotNull())
+    long = long.withColumns({c: F.when(F.col("column") == 0, F.col(c)) for c in others})
     r, n = _average_rank("value", ["yearmon", "column"])
-    ranked = long.select(*ids, "column", r.alias("r"), n.alias("n"))
+    ranked = long.select(*ids, "column", r.alias("r"), n.alias("n")).repartition("stock")
     scaled = F.when(F.col("n") == 1, F.col("r") - 1).otherwise(2.0 * (F.col("r") - 1) / (F.col("n") - 1) - 1)
-    found = ranked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others], *[F.max(F.when(F.col("column") == c, scaled)).alias(c) for c in columns])
+    found = ranked.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in others], *[F.max(F.when(F.col("column") == i, scaled)).alias(c) for i, c in enumerate(columns)]
+    )
     return found.select(*ids, *columns)
 
 

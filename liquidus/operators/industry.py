@@ -3,9 +3,9 @@
 A stock's link to an industry class holds from its ``effective`` date until a
 later link replaces it. The class in effect for a panel month is the link
 with the greatest effective date on or before the month's last day (ties go
-to the greatest code). This is an as-of join, written as a union of link
-events and panel rows ordered by date within each stock, where each panel
-row takes the last link seen: one shuffle by stock, no pairing of rows.
+to the greatest code). This is an as-of join: a stock's few links are brought
+to its panel rows as one list, and each row takes the last link in effect. Panel
+rows that already lie together by stock stay where they are.
 The classification itself is a fixed table of 90 classes and is broadcast.
 """
 
@@ -33,31 +33,17 @@ def clean_links(links: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def with_class(panel: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The panel with each row's ``indcd`` and ``section``, NULL where no link is in effect."""
+    history = clean_links(links, classes).groupBy("stock").agg(F.collect_set(F.struct("effective", "indcd")).alias("history"))
+    begun = F.filter("history", lambda link: link["effective"].isNull() | (link["effective"] <= month_end(F.col("yearmon"))))
+    found = panel.join(history, "stock", "left").withColumn("indcd", F.array_max(begun)["indcd"]).drop("history")
+    return found.join(F.broadcast(classes.select("indcd", "section")), "indcd", "left").select(*panel.columns, "indcd", "section")
+
+
 def industry_as_of(panel: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
     """(stock, yearmon, indcd, section) for every panel row, NULL where no link is in effect."""
-    events = clean_links(links, classes).select(
-        "stock",
-        F.col("effective").alias("on"),
-        F.lit(0).alias("kind"),
-        "indcd",
-        F.lit(None).cast("int").alias("yearmon"),
-    )
-    rows = panel.select(
-        "stock",
-        month_end(F.col("yearmon")).alias("on"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("string").alias("indcd"),
-        "yearmon",
-    )
-    w = (
-        Window.partitionBy("stock")
-        .orderBy("on", "kind", "indcd")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    merged = events.unionByName(rows).withColumn("in_effect", F.last("indcd", ignorenulls=True).over(w))
-    found = merged.where(F.col("kind") == 1).select("stock", "yearmon", F.col("in_effect").alias("indcd"))
-    sections = F.broadcast(classes.select("indcd", "section"))
-    return found.join(sections, "indcd", "left").select("stock", "yearmon", "indcd", "section")
+    return with_class(panel.select("stock", "yearmon"), links, classes)
 
 
 def dummies(classified: DataFrame) -> DataFrame:

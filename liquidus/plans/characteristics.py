@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liquidus.operators import characteristics as ch
 from liquidus.operators import forecast
+from liquidus.operators.industry import with_class
 from liquidus.plans.industry import _LINKS
 from liquidus.plans.inputs import DayInputs
 from liquidus.plans.panel import FACTOR_PANEL_SQL
@@ -28,8 +29,9 @@ def _raw_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """All characteristics as measured, per factor panel row."""
     inp = DayInputs(spark, base_dir)
     path = scratch_path(spark, "raw_characteristics")
-    write_factor_panel(ch.raw_characteristics(inp.calendar_spine, inp.monthly, inp.stock_days, inp.changes), path)
-    return ch.with_industry(spark.read.parquet(path), inp.stock_industry, inp.industry_classes)
+    raw = ch.raw_characteristics(inp.calendar_spine, inp.monthly, inp.stock_days, inp.changes)
+    write_factor_panel(with_class(raw, inp.stock_industry, inp.industry_classes), path)
+    return ch.with_industry_momentum(spark.read.parquet(path))
 
 
 def further_base_factors(spark: SparkSession, base_dir: str) -> DataFrame:

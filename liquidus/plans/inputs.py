@@ -196,7 +196,8 @@ class DayInputs(Inputs):
     def stock_days(self) -> DataFrame:
         path = scratch_path(self.spark, "stock_days")
         days = characteristics.with_price_before(factors.with_month_sums(dedup.stock_days(self.trades, self.n_cells))).select(
-            "stock", "trade_date", "yearmon", "price", F.col("day_volume").alias("volume"), F.col("day_amount").alias("amount"), "before", "month"
+            "stock", "trade_date", "yearmon", "price", F.col("day_volume").alias("volume"), F.col("day_amount").alias("amount"), "before",
+            F.col("month").dropFields("mean_amount", "mean_volume").alias("month"),
         )
         days.write.parquet(path)
         return self.spark.read.schema(days.schema).parquet(path)

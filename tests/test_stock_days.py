@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from liquidus.operators import characteristics, dedup, distributions, factors
+from liquidus.operators import characteristics, cross_section, dedup, distributions, factors, industry
 from liquidus.streaming import revisions
 
 ROWS = "stock string, trade_date date, yearmon int, price double, volume double, amount double, trdsta string, path string, row_no long, loaded_at timestamp_ntz"
@@ -72,3 +72,33 @@ def test_month_figures_need_no_daily_rows_in_order_of_a_whole_stock(spark, trade
     assert "Window" in plan and not re.search(r"Sort \[stock#\d+ ASC NULLS FIRST, trade_date", plan)
     found = {(r["stock"], r["yearmon"]): (r["n_days"], r["n"]) for r in figures.collect()}
     assert found == {("a", 202001): (2, 1), ("a", 202002): (1, 1), ("b", 202001): (1, 0)}
+
+
+def hash_shuffles(df) -> list[str]:
+    return [line for line in shuffles(df) if "hashpartitioning" in line]
+
+
+def test_ranks_are_moved_twice_and_end_up_by_stock(spark):
+    rows = [("a", 202001, 3.0, None, "x"), ("b", 202001, 1.0, 5.0, None), ("c", 202001, 3.0, None, "y"), ("a", 202002, None, None, "z")]
+    panel = spark.createDataFrame(rows, "stock string, yearmon int, p double, q double, section string")
+    scaled = cross_section.scaled_by_rank(panel, ("p", "q"), ("stock", "yearmon", "section"))
+    assert len(hash_shuffles(scaled.repartition("stock"))) == 2
+    assert sorted(map(tuple, scaled.collect())) == [
+        ("a", 202001, "x", 0.5, None), ("a", 202002, "z", None, None), ("b", 202001, None, -1.0, 0.0), ("c", 202001, "y", 0.5, None),
+    ]
+
+
+def test_panel_rows_stay_in_place_for_their_industry(spark):
+    classes = spark.createDataFrame([("A01", "A"), ("B02", "B")], "indcd string, section string")
+    links = [("a", date(2020, 1, 31), " a01"), ("a", date(2020, 1, 31), "B02"), ("a", date(2020, 3, 1), "A01"), ("b", date(2020, 2, 1), "B02"), ("c", None, "A01"), ("c", date(2019, 1, 1), "?")]
+    links = spark.createDataFrame(links, "stkcd string, effective date, indcd string")
+    panel = spark.createDataFrame([(s, m, 1.0 if s == "a" else 2.0) for s in "abcd" for m in (202001, 202002, 202003)], "stock string, yearmon int, mom12m double")
+    classed = industry.with_class(panel.repartition("stock"), links, classes)
+    assert sum("yearmon" in line or "REPARTITION" in line for line in hash_shuffles(classed)) == 1  # the one asked for here
+    found = {(r["stock"], r["yearmon"]): r["indcd"] for r in classed.collect()}
+    assert found == {
+        ("a", 202001): "B02", ("a", 202002): "B02", ("a", 202003): "A01", ("b", 202001): None, ("b", 202002): "B02", ("b", 202003): "B02",
+        **{("c", m): "A01" for m in (202001, 202002, 202003)}, **{("d", m): None for m in (202001, 202002, 202003)},
+    }
+    means = characteristics.with_industry_momentum(classed)
+    assert {r["stock"]: r["indmom"] for r in means.where("yearmon = 202002").collect()} == {"a": 1.5, "b": 1.5, "c": 2.0, "d": None}
