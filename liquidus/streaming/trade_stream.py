@@ -72,7 +72,7 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
 def deadline(trade_date: Column) -> Column:
     """00:00 on the first day of the month after the trade month, plus 60 days."""
     first_next = F.add_months(F.trunc(trade_date, "month"), 1)
-    return F.to_timestamp_ntz(F.date_format(F.date_add(first_next, LATE_AFTER_DAYS), "yyyy-MM-dd"))
+    return F.date_add(first_next, LATE_AFTER_DAYS).cast("timestamp_ntz")
 
 
 def classified_stream(cells: DataFrame) -> DataFrame:
@@ -142,12 +142,15 @@ def changelog_writer(path: str):
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest row per key across all committed micro-batches of a changelog."""
+def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: str, together: list[str]) -> DataFrame:
+    """The latest row per key across all committed micro-batches of a changelog.
+
+    Rows with the same ``together``, which are some of the keys, end up in one
+    place, so grouping by these next moves nothing.
+    """
     log = commits.read_committed(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return log.repartition(*together).groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def start_monthly_activity(cells: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -184,7 +187,7 @@ MONTHLY_ACTIVITY_SCHEMA = (
 def read_monthly_activity(spark: SparkSession, out_dir: str) -> DataFrame:
     """Totals per stock and month, over the event times that its rows were counted under."""
     parts = read_changelog(spark, os.path.join(out_dir, "monthly_activity"), ["stock", "yearmon", "month_ts"],
-                           MONTHLY_ACTIVITY_SCHEMA)
+                           MONTHLY_ACTIVITY_SCHEMA, together=["stock", "yearmon"])
     sums = [F.sum(c).alias(c) for c in ("n_rows", "volume", "amount", "zero_rows")]
     return parts.groupBy("stock", "yearmon").agg(*sums)
 
@@ -221,12 +224,11 @@ def read_daily_market_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     per_stock = read_changelog(
         spark, os.path.join(out_dir, "daily_stock_totals"), ["day_ts", "trade_date", "stock"],
         "day_ts timestamp, trade_date date, stock string, n_rows bigint, volume double, amount double",
+        together=["trade_date", "stock"],
     )
-    return per_stock.groupBy("trade_date").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.count_distinct("stock").alias("n_stocks"),
-        F.sum("volume").alias("volume"),
-        F.sum("amount").alias("amount"),
+    sums = [F.sum(c).alias(c) for c in ("n_rows", "volume", "amount")]
+    return per_stock.groupBy("trade_date", "stock").agg(*sums).groupBy("trade_date").agg(
+        sums[0], F.count("stock").alias("n_stocks"), *sums[1:]
     )
 
 

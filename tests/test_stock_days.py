@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from liquidus.operators import characteristics, cross_section, dedup, distributions, factors, industry
-from liquidus.streaming import revisions
+from liquidus.streaming import commits, revisions, trade_stream
 
 ROWS = "stock string, trade_date date, yearmon int, price double, volume double, amount double, trdsta string, path string, row_no long, loaded_at timestamp_ntz"
 
@@ -102,3 +102,14 @@ def test_panel_rows_stay_in_place_for_their_industry(spark):
     }
     means = characteristics.with_industry_momentum(classed)
     assert {r["stock"]: r["indmom"] for r in means.where("yearmon = 202002").collect()} == {"a": 1.5, "b": 1.5, "c": 2.0, "d": None}
+
+
+def test_daily_market_totals_move_the_written_rows_once(spark, tmp_path):
+    """The second batch holds newer totals of one stock and day."""
+    path, schema = str(tmp_path / "daily_stock_totals"), "day_ts timestamp, trade_date date, stock string, n_rows bigint, volume double, amount double"
+    day = date(2020, 1, 2)
+    for number, rows in enumerate([[("a", 1, 2.0, 3.0), ("b", 1, 5.0, None)], [("a", 2, 4.0, 6.0)]]):
+        commits.write_batch(spark.createDataFrame([(datetime(2020, 1, 2), day, *r) for r in rows], schema), path, number)
+    totals = trade_stream.read_daily_market_totals(spark, str(tmp_path))
+    assert sum("stock" in line for line in hash_shuffles(totals)) == 1
+    assert [r.asDict() for r in totals.collect()] == [{"trade_date": day, "n_rows": 3, "n_stocks": 2, "volume": 9.0, "amount": 6.0}]
