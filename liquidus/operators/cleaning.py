@@ -50,14 +50,14 @@ BAD_NUMBER = "bad_number"
 def cells_of_read_files(cells: DataFrame, files: DataFrame) -> DataFrame:
     """Trade cell rows whose workbook is listed in the folder and passes the file rules.
 
-    The file rules are evaluated once per file, on the listing; the cells
-    are then matched to the read files by path. The planner broadcasts the
-    listing when its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffled
-    semi join above it.
+    The file rules are evaluated once per file, on the listing. Few workbooks
+    have rows and are not to be read, so only their paths are broadcast, and the
+    cells stay where they are however long the listing grows. ``cells`` is read
+    twice, once for its paths alone.
     """
     listed = discover_workbooks(files).select("path")
-    return cells.join(listed, "path", "left_semi")
+    unread = cells.select("path").distinct().join(listed, "path", "left_anti")
+    return cells.where(F.col("path").isNotNull()).join(F.broadcast(unread), "path", "left_anti")
 
 
 def classify_trade_cells(cells: DataFrame) -> DataFrame:

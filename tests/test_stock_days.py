@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from liquidus.operators import characteristics, cross_section, dedup, distributions, factors, industry
+from liquidus.operators import characteristics, cleaning, cross_section, dedup, distributions, factors, industry
 from liquidus.streaming import commits, revisions, trade_stream
 
 ROWS = "stock string, trade_date date, yearmon int, price double, volume double, amount double, trdsta string, path string, row_no long, loaded_at timestamp_ntz"
@@ -113,3 +113,17 @@ def test_daily_market_totals_move_the_written_rows_once(spark, tmp_path):
     totals = trade_stream.read_daily_market_totals(spark, str(tmp_path))
     assert sum("stock" in line for line in hash_shuffles(totals)) == 1
     assert [r.asDict() for r in totals.collect()] == [{"trade_date": day, "n_rows": 3, "n_stocks": 2, "volume": 9.0, "amount": 6.0}]
+
+
+def test_cells_stay_in_place_however_long_the_list_of_workbooks(spark):
+    cells = [("LT1.xlsx", "a"), ("LT1.xlsx", "b"), ("LT2.xlsx", "not listed"), ("N/LT3.xlsx", "not to be read"), (None, "without a file")]
+    listing = spark.createDataFrame([(p, 1, None) for p in ("LT1.xlsx", "N/LT3.xlsx", "LT4.xlsx")], "path string, bytes long, modified timestamp_ntz")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = cleaning.cells_of_read_files(spark.createDataFrame(cells, "path string, stkcd string"), listing)
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in next(line for line in plan.splitlines() if "Join" in line)
+        assert sorted(r["stkcd"] for r in read.collect()) == ["a", "b"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
