@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from liquidus.functions import ln_positive, ratio_or_null
 from liquidus.operators import cross_section, factors, returns
+from liquidus.session import brought_together
 
 FURTHER_FACTORS = ("chmom", "mom36m", "chcsho", "indmom")
 CHARACTERISTICS = (
@@ -118,11 +119,11 @@ def raw_characteristics(spine: DataFrame, monthly: DataFrame, days: DataFrame, c
 def with_industry_momentum(panel: DataFrame) -> DataFrame:
     """Add ``indmom``, the mean ``mom12m`` of the month's stocks in the same industry class; drops ``indcd``.
 
-    ``panel`` is read twice, so give a written table. Its rows stay where they
-    are, as there is only one mean for each month and class.
+    The rows of a month end up in one place, where they can be ranked without being moved again.
     """
-    means = panel.where("indcd is not null").groupBy("yearmon", "indcd").agg(F.avg("mom12m").alias("indmom"))
-    return panel.join(F.broadcast(means), ["yearmon", "indcd"], "left").drop("indcd")
+    peers = Window.partitionBy("yearmon", "indcd")
+    means = F.when(F.col("indcd").isNotNull(), F.avg("mom12m").over(peers))
+    return brought_together(panel, "yearmon").withColumn("indmom", means).drop("indcd")
 
 
 def scaled_characteristics(panel: DataFrame) -> DataFrame:

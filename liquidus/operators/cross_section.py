@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liquidus.functions import month_index
+from liquidus.session import brought_together
 
 FACTORS = ("dolvol", "turn", "zero", "std_dolvol", "std_turn")
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -102,28 +103,20 @@ def _average_rank(value: str, part: list[str]):
 def scaled_by_rank(panel: DataFrame, columns: tuple[str, ...], ids: tuple[str, ...] = ("stock", "yearmon")) -> DataFrame:
     """``ids`` and each column mapped to [-1, 1] by its average rank within the month (NULL stays NULL).
 
-    The columns are ranked in long form, so one window serves all of them and
-    its tasks hold one column of one month. Stock and month must be unique; the
-    other ``ids`` travel with the first column's rows only. Ranks go back to their
-    stock as single values, which takes less than rows of partly filled columns,
-    and the result lies together by stock.
+    The rows of a month are brought together once, if they are not yet, and sorted
+    there by one column after the other. Each value gives way to its rank before the
+    next sort, so rows grow no wider.
     """
-    keys, others = ["stock", "yearmon"], [c for c in ids if c not in ("stock", "yearmon")]
-    values = F.array(*[F.col(c).cast("double") for c in columns])
-    long = panel.select(*ids, F.posexplode(values).alias("column", "value")).where((F.col("column") == 0) | F.col("value").isNotNull())
-    long = long.withColumns({c: F.when(F.col("column") == 0, F.col(c)) for c in others})
-    r, n = _average_rank("value", ["yearmon", "column"])
-    ranked = long.select(*ids, "column", r.alias("r"), n.alias("n")).repartition("stock")
-    scaled = F.when(F.col("n") == 1, F.col("r") - 1).otherwise(2.0 * (F.col("r") - 1) / (F.col("n") - 1) - 1)
-    found = ranked.groupBy(*keys).agg(
-        *[F.max(c).alias(c) for c in others], *[F.max(F.when(F.col("column") == i, scaled)).alias(c) for i, c in enumerate(columns)]
-    )
-    return found.select(*ids, *columns)
+    scaled = panel.select(*ids, *[F.col(c).cast("double").alias(c) for c in columns])
+    for c in columns:
+        r, n = _average_rank(c, ["yearmon"])
+        scaled = scaled.withColumn(c, F.when(n == 1, r - 1).otherwise(2.0 * (r - 1) / (n - 1) - 1))
+    return scaled
 
 
 def rank_scaled(panel: DataFrame, factors: tuple[str, ...] = FACTORS) -> DataFrame:
     """The factors scaled by :func:`scaled_by_rank`, as ``<factor>_rank``."""
-    return scaled_by_rank(panel, factors).select("stock", "yearmon", *[F.col(f).alias(f"{f}_rank") for f in factors])
+    return scaled_by_rank(brought_together(panel, "yearmon"), factors).select("stock", "yearmon", *[F.col(f).alias(f"{f}_rank") for f in factors])
 
 
 def winsorized(panel: DataFrame, factors: tuple[str, ...] = FACTORS,

@@ -127,3 +127,13 @@ def test_cells_stay_in_place_however_long_the_list_of_workbooks(spark):
         assert sorted(r["stkcd"] for r in read.collect()) == ["a", "b"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_industry_means_and_ranks_move_the_rows_of_a_month_once(spark):
+    rows = [("a", 202001, 1.0, "A01"), ("b", 202001, 3.0, "A01"), ("c", 202001, None, "B02"), ("d", 202001, 5.0, None)]
+    panel = spark.createDataFrame(rows, "stock string, yearmon int, mom12m double, indcd string")
+    ranked = cross_section.scaled_by_rank(characteristics.with_industry_momentum(panel), ("mom12m", "indmom"))
+    assert len(hash_shuffles(ranked)) == 1
+    assert sorted(map(tuple, ranked.collect())) == [
+        ("a", 202001, -1.0, 0.0), ("b", 202001, 0.0, 0.0), ("c", 202001, None, None), ("d", 202001, 1.0, None),
+    ]
