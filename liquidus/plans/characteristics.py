@@ -28,10 +28,8 @@ from liquidus.sources.sinks import write_factor_panel
 def _raw_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """All characteristics as measured, per factor panel row."""
     inp = DayInputs(spark, base_dir)
-    path = scratch_path(spark, "raw_characteristics")
     raw = ch.raw_characteristics(inp.calendar_spine, inp.monthly, inp.stock_days, inp.changes)
-    write_factor_panel(with_class(raw, inp.stock_industry, inp.industry_classes), path)
-    return ch.with_industry_momentum(spark.read.parquet(path))
+    return ch.with_industry_momentum(with_class(raw, inp.stock_industry, inp.industry_classes))
 
 
 def further_base_factors(spark: SparkSession, base_dir: str) -> DataFrame:

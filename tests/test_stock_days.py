@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from datetime import date, datetime
 
@@ -10,6 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from liquidus.operators import characteristics, cleaning, cross_section, dedup, distributions, factors, industry
+from liquidus.plans.characteristics import further_base_factors
+from liquidus.session import ensure_checkpoint_dir
 from liquidus.streaming import commits, revisions, trade_stream
 
 ROWS = "stock string, trade_date date, yearmon int, price double, volume double, amount double, trdsta string, path string, row_no long, loaded_at timestamp_ntz"
@@ -137,3 +140,22 @@ def test_industry_means_and_ranks_move_the_rows_of_a_month_once(spark):
     assert sorted(map(tuple, ranked.collect())) == [
         ("a", 202001, -1.0, 0.0), ("b", 202001, 0.0, 0.0), ("c", 202001, None, None), ("d", 202001, 1.0, None),
     ]
+
+
+def test_further_factors_write_nothing_but_the_days(spark, tmp_path):
+    """Trades and capital changes are made up: one stock with a close in each of 14 months."""
+    months, landed = [(2020 + m // 12, m % 12 + 1) for m in range(14)], datetime(2021, 6, 1)
+    cells = [("LT1.xlsx", i, "000001", f"{y}-{m:02d}-03", str(2 ** i), "10", "20", "1", landed) for i, (y, m) in enumerate(months)]
+    for name, rows, schema in (
+        ("trade_cells", cells, "path string, row_no long, stkcd string, trddt string, prccls string, tolstknum string, tolstknva string, trdsta string, loaded_at timestamp_ntz"),
+        ("workbook_files", [("LT1.xlsx", 1, landed)], "path string, bytes long, modified timestamp_ntz"),
+        ("capchg_cells", [("c.xlsx", 2, "000001", "2020-01-01", "100", "100")], "path string, row_no long, stkcd string, shrchgdt string, nshra string, nshrttl string"),
+        ("stock_industry", [("000001", "A01", date(2020, 1, 1))], "stkcd string, indcd string, effective date"),
+        ("industry_classes", [("A01", "A")], "indcd string, section string"),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = {r["yearmon"]: r for r in further_base_factors(spark, str(tmp_path)).collect()}
+    assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["stock_days"]
+    assert found[202102]["chmom"] == 0.0 and found[202102]["chcsho"] == 0.0 and found[202102]["indmom"] == 2.0**11 - 1
