@@ -199,7 +199,7 @@ class DayInputs(Inputs):
             "stock", "trade_date", "yearmon", "price", F.col("day_volume").alias("volume"), F.col("day_amount").alias("amount"), "before",
             F.col("month").dropFields("mean_amount", "mean_volume").alias("month"),
         )
-        days.write.parquet(path)
+        days.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(days.schema).parquet(path)
 
     @cached_property
